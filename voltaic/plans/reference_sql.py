@@ -1,0 +1,307 @@
+"""The jobs' results restated as DuckDB SQL over the raw feeds.
+
+Each constant is one SELECT over views named like the feeds
+(ev_sales_feed, market_metrics, charging_sites).  They restate the
+cleaning and gold rules independently of the Spark code, so the test
+suite can compare the two engines row by row.
+"""
+
+from __future__ import annotations
+
+_WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _num(x: str) -> str:
+    s = _strip(x)
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS DOUBLE) END)"
+    )
+
+
+def _date(x: str) -> str:
+    return f"CAST(strptime({x}, '%Y-%m-%d') AS DATE)"
+
+
+MARKET_MEASURES = (
+    "ev_penetration_rate, total_population, gdp_per_capita, gasoline_price, incentives_available, "
+    "state_subsidy_index, charging_infrastructure_score"
+)
+
+_SILVER_CTES = f"""
+known AS (SELECT DISTINCT state AS ks FROM market_metrics WHERE state IS NOT NULL),
+f AS (
+  SELECT e.*, {_num('e.battery_capacity')} AS bat, {_num('e.charging_time')} AS chg,
+         (k.ks IS NOT NULL) AS known
+  FROM ev_sales_feed e LEFT JOIN known k ON e.state = k.ks
+),
+f2 AS (
+  SELECT *, (NOT known AND coalesce(manufacturer IN ('Electric', 'Hybrid', 'Plug-in Hybrid'), false)) AS shifted
+  FROM f
+),
+lookup AS (
+  SELECT date AS ld, state AS lstate FROM (
+    SELECT date, state,
+           row_number() OVER (PARTITION BY date ORDER BY landed_at, source_file, line_no) AS rn
+    FROM f2 WHERE known AND date IS NOT NULL
+  ) WHERE rn = 1
+),
+rep AS (
+  SELECT sale_id, {_date('f2.date')} AS date,
+    CASE WHEN shifted THEN l.lstate ELSE f2.state END AS state,
+    CASE WHEN shifted THEN f2.state ELSE f2.manufacturer END AS manufacturer,
+    vehicle_category, vehicle_segment, vehicle_type, fuel_type, sales_amount,
+    CASE WHEN shifted THEN CAST(bat AS VARCHAR) ELSE price_range END AS price_range,
+    CASE WHEN shifted THEN chg ELSE bat END AS battery_capacity,
+    CASE WHEN shifted THEN {_num('market_share')} ELSE chg END AS charging_time,
+    CASE WHEN shifted THEN NULL ELSE market_share END AS market_share,
+    source_file, line_no, landed_at
+  FROM f2 LEFT JOIN lookup l ON shifted AND f2.date = l.ld
+),
+dd AS (SELECT DISTINCT * FROM rep),
+silver AS (
+  SELECT sale_id, date, state, upper({_strip('manufacturer')}) AS manufacturer,
+         vehicle_category, vehicle_segment, vehicle_type, fuel_type,
+         coalesce({_num('sales_amount')}, 0.0) AS sales_amount,
+         coalesce({_strip('price_range')}, '') AS price_range,
+         battery_capacity, charging_time, {_num('market_share')} AS market_share,
+         source_file, line_no, landed_at
+  FROM dd
+)"""
+
+_PRICE_CTES = f""",
+pr AS (SELECT *, strpos(price_range, '-') AS pos FROM silver),
+pp AS (
+  SELECT *,
+    CASE WHEN pos > 0 THEN {_num('substr(price_range, 1, pos - 1)')} END AS lft,
+    CASE WHEN pos > 0 THEN {_num('substr(price_range, pos + 1)')} END AS rgt
+  FROM pr
+),
+parsed AS (
+  SELECT * EXCLUDE (pos),
+    CASE WHEN lft IS NOT NULL AND rgt IS NOT NULL THEN (lft + rgt) / 2 ELSE {_num('price_range')} END AS parsed_price
+  FROM pp
+),
+med AS (SELECT coalesce(quantile_cont(parsed_price, 0.5), 50000.0) AS fill FROM parsed),
+priced AS (SELECT parsed.*, coalesce(parsed_price, fill) AS price FROM parsed, med)"""
+
+_MASTER_CTES = _SILVER_CTES + _PRICE_CTES + f""",
+mk AS (SELECT {_date('date')} AS mdate, state AS mstate, {MARKET_MEASURES} FROM market_metrics),
+ch AS (
+  SELECT state AS cstate,
+         CAST(coalesce(sum(total_stations), 0) AS BIGINT) AS total_stations,
+         CAST(coalesce(sum(fast_chargers), 0) AS BIGINT) AS fast_chargers
+  FROM (SELECT DISTINCT * FROM charging_sites) GROUP BY state
+),
+master AS (
+  SELECT p.sale_id, p.date, p.state, p.manufacturer, p.vehicle_category, p.vehicle_segment, p.vehicle_type,
+         p.fuel_type, p.sales_amount, p.price_range, p.battery_capacity, p.charging_time, p.market_share,
+         p.source_file, p.line_no, p.landed_at, p.price, p.sales_amount * p.price AS revenue,
+         {MARKET_MEASURES}, ch.total_stations, ch.fast_chargers,
+         CASE WHEN total_population IS NULL OR total_population = 0 THEN NULL
+              ELSE p.sales_amount / total_population * 1000 END AS ev_penetration_index,
+         p.lft, p.rgt, p.parsed_price
+  FROM priced p
+  LEFT JOIN mk ON p.state IS NOT DISTINCT FROM mk.mstate AND p.date IS NOT DISTINCT FROM mk.mdate
+  LEFT JOIN ch ON p.state = ch.cstate
+)"""
+
+MASTER_COLUMNS = (
+    "sale_id, date, state, manufacturer, vehicle_category, vehicle_segment, vehicle_type, fuel_type, "
+    "sales_amount, price_range, battery_capacity, charging_time, market_share, source_file, line_no, "
+    "landed_at, price, revenue, " + MARKET_MEASURES + ", total_stations, fast_chargers, ev_penetration_index"
+)
+
+SILVER_SALES_SQL = f"WITH {_SILVER_CTES}\nSELECT * FROM silver"
+
+SILVER_CHARGING_SQL = f"""
+SELECT site_id, state, operator, total_stations, fast_chargers, {_date('date_installed')} AS date_installed,
+       utilization_rate
+FROM (SELECT DISTINCT * FROM charging_sites)
+"""
+
+SILVER_MARKET_SQL = f"SELECT {_date('date')} AS date, state, {MARKET_MEASURES} FROM market_metrics"
+
+MASTER_SQL = f"WITH {_MASTER_CTES}\nSELECT {MASTER_COLUMNS} FROM master"
+
+PRICE_MIDPOINT_SQL = f"""WITH {_SILVER_CTES}{_PRICE_CTES}
+SELECT source_file, line_no, price_range, parsed_price, price, parsed_price IS NULL AS imputed FROM priced"""
+
+
+def _over_master(select: str) -> str:
+    return f"WITH {_MASTER_CTES}\n{select}"
+
+
+STATE_PERFORMANCE_SQL = _over_master("""
+SELECT state, sales_amount, revenue, ev_penetration_rate,
+       CAST(rank() OVER (ORDER BY sales_amount DESC) AS DOUBLE)
+       + (count(*) OVER (PARTITION BY sales_amount) - 1) / 2.0 AS rank
+FROM (SELECT state, sum(sales_amount) AS sales_amount, sum(revenue) AS revenue,
+             avg(ev_penetration_rate) AS ev_penetration_rate
+      FROM master WHERE state IS NOT NULL GROUP BY state)""")
+
+MANUFACTURER_PERFORMANCE_SQL = _over_master("""
+SELECT manufacturer, sum(sales_amount) AS sales_amount, sum(revenue) AS revenue, avg(market_share) AS market_share
+FROM master WHERE manufacturer IS NOT NULL GROUP BY manufacturer""")
+
+INFRASTRUCTURE_READINESS_SQL = _over_master("""
+SELECT state, max(total_stations) AS total_stations, max(fast_chargers) AS fast_chargers,
+       avg(ev_penetration_rate) AS ev_penetration_rate,
+       CASE WHEN max(total_stations) IS NULL OR max(total_stations) <= 0 THEN 0.0
+            ELSE max(fast_chargers) / max(total_stations) END AS fast_charger_ratio
+FROM master WHERE state IS NOT NULL GROUP BY state""")
+
+HEADLINE_TOTALS_SQL = _over_master("""
+SELECT sum(sales_amount) AS total_sales, sum(revenue) AS total_revenue,
+       avg(ev_penetration_rate) * 100 AS avg_penetration_pct
+FROM master""")
+
+STATE_LIST_SQL = _over_master("SELECT DISTINCT state FROM master WHERE state IS NOT NULL")
+
+MANUFACTURER_LIST_SQL = _over_master("SELECT DISTINCT manufacturer FROM master WHERE manufacturer IS NOT NULL")
+
+NATIONAL_SALES_TREND_SQL = _over_master("""
+SELECT date, sum(sales_amount) AS sales_amount FROM master WHERE date IS NOT NULL GROUP BY date""")
+
+STATE_SALES_TREND_SQL = _over_master("""
+SELECT state, date, sum(sales_amount) AS sales_amount
+FROM master WHERE date IS NOT NULL AND state IS NOT NULL GROUP BY state, date""")
+
+MONTHLY_SERIES_SQL = _over_master("""
+, m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS ds, sum(sales_amount) AS y
+        FROM master WHERE date IS NOT NULL GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(min(ds), max(ds), INTERVAL 1 MONTH)) AS DATE) AS ds FROM m)
+SELECT spine.ds, coalesce(m.y, 0.0) AS y FROM spine LEFT JOIN m USING (ds)""")
+
+MARKET_KPIS_SQL = _over_master("""
+, d AS (SELECT date, sum(sales_amount) AS u, sum(revenue) AS r FROM master WHERE date IS NOT NULL GROUP BY date),
+lp AS (SELECT max(date) AS l FROM d),
+ap AS (SELECT max(date) AS p FROM d, lp WHERE date <= lp.l - INTERVAL 12 MONTH),
+st AS (SELECT state, avg(ev_penetration_rate) AS pen, max(total_stations) AS mx
+       FROM master, lp WHERE master.date = lp.l AND state IS NOT NULL GROUP BY state),
+agg AS (SELECT avg(pen) AS m, sum(mx) AS stations FROM st),
+cur AS (SELECT d.u, d.r FROM d, lp WHERE d.date = lp.l),
+prev AS (SELECT d.u AS pu FROM d, ap WHERE d.date = ap.p)
+SELECT cur.u AS total_sales, cur.r AS total_revenue,
+  round_even(CASE WHEN (SELECT pu FROM prev) IS NULL OR (SELECT pu FROM prev) <= 0 THEN 0.0
+             ELSE (cur.u - (SELECT pu FROM prev)) / (SELECT pu FROM prev) * 100 END * 100, 0) / 100 AS yoy_growth,
+  round_even(agg.m * 100 * 100, 0) / 100 AS avg_penetration,
+  round_even(CASE WHEN cur.u <= 0 THEN 0.0 ELSE least(coalesce(agg.stations, 0) / (cur.u / 1000), 250.0) END * 100, 0)
+    / 100 AS infrastructure_score,
+  CASE WHEN agg.m > 0.085 THEN 'Leaders vs laggards widening' ELSE 'Mostly early-stage adoption' END
+    AS market_maturity
+FROM cur, agg""")
+
+BENCHMARK_STATES_SQL = _over_master("""
+, lp AS (SELECT max(date) AS l FROM master),
+st AS (SELECT state, avg(ev_penetration_rate) AS p FROM master, lp
+       WHERE master.date = lp.l AND state IS NOT NULL GROUP BY state),
+n AS (SELECT avg(p) AS n FROM st)
+SELECT state, p AS ev_penetration_rate, (p - n) / greatest(n, 1e-9) * 100 AS vs_national_avg FROM st, n""")
+
+SEGMENT_MIX_SQL = _over_master("""
+, lp AS (SELECT max(date) AS l FROM master),
+a AS (SELECT coalesce(sum(CASE WHEN vehicle_segment IS NOT NULL THEN sales_amount END), 0) AS d,
+             coalesce(sum(CASE WHEN vehicle_segment = '2W' THEN sales_amount END), 0) AS w2,
+             coalesce(sum(CASE WHEN vehicle_segment = '4W' THEN sales_amount END), 0) AS w4
+      FROM master, lp WHERE master.date = lp.l)
+SELECT round_even(w2 / CASE WHEN d = 0 THEN 1 ELSE d END * 1000, 0) / 1000 AS two_wheeler_share,
+       round_even(w4 / CASE WHEN d = 0 THEN 1 ELSE d END * 1000, 0) / 1000 AS four_wheeler_share
+FROM a, lp WHERE lp.l IS NOT NULL""")
+
+UNKNOWN_STATE_ROWS_SQL = f"""WITH {_SILVER_CTES}
+SELECT source_file, line_no, sale_id, state, manufacturer,
+       CASE WHEN state IS NULL THEN 'null_state' ELSE 'unknown_state' END AS reason
+FROM silver WHERE state IS NULL OR state NOT IN (SELECT ks FROM known)"""
+
+PRICE_TIERS_SQL = _over_master("""
+SELECT 'all' AS tier, count(*) AS row_count, avg(price) AS avg_price FROM master
+UNION ALL SELECT 'budget', count(*), avg(price) FROM master WHERE price < 40000
+UNION ALL SELECT 'mid', count(*), avg(price) FROM master WHERE price >= 40000 AND price < 70000
+UNION ALL SELECT 'premium', count(*), avg(price) FROM master WHERE price >= 70000""")
+
+CATEGORY_PROFILE_SQL = _over_master("""
+SELECT vehicle_category, vehicle_type, sum(sales_amount) AS sales_amount, sum(revenue) AS revenue,
+       avg(price) AS avg_price, avg(battery_capacity) AS avg_battery, avg(charging_time) AS avg_charging_time
+FROM master WHERE vehicle_category IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY 1, 2""")
+
+MANUFACTURER_PROFILE_SQL = _over_master("""
+, p AS (SELECT manufacturer, sum(sales_amount) AS total_sales, sum(revenue) AS total_revenue,
+               avg(price) AS avg_price, avg(battery_capacity) AS avg_battery, avg(charging_time) AS avg_charging_time,
+               avg(market_share) AS avg_market_share, count(DISTINCT state) AS states_present
+        FROM master WHERE manufacturer IS NOT NULL GROUP BY manufacturer)
+SELECT *, total_sales / nullif(sum(total_sales) OVER (), 0) * 100 AS unit_share_pct FROM p""")
+
+_FEATURE_CTES = """
+, su AS (SELECT state AS ustate, sum(sales_amount) AS units FROM master WHERE state IS NOT NULL GROUP BY state),
+zu AS (SELECT state AS zstate, avg(utilization_rate) AS utilization_rate
+       FROM (SELECT DISTINCT * FROM charging_sites) WHERE state IS NOT NULL GROUP BY state),
+features AS (
+  SELECT master.*, CAST(date_trunc('month', date) AS DATE) AS month_year,
+         CASE WHEN lft IS NOT NULL AND rgt IS NOT NULL THEN lft ELSE price END AS price_min,
+         CASE WHEN lft IS NOT NULL AND rgt IS NOT NULL THEN rgt ELSE price END AS price_max,
+         price AS price_avg,
+         CASE WHEN su.units = 0 THEN NULL ELSE total_stations / su.units * 1000 END AS stations_per_1000_ev,
+         CASE WHEN total_population = 0 THEN NULL ELSE sales_amount / total_population * 1000 END AS ev_density,
+         (1 - ev_penetration_rate) * total_population * gdp_per_capita / 1e9 AS market_potential_score,
+         zu.utilization_rate
+  FROM master LEFT JOIN su ON master.state = su.ustate LEFT JOIN zu ON master.state = zu.zstate
+)"""
+
+ANALYSIS_FEATURES_SQL = _over_master(_FEATURE_CTES + """
+SELECT sale_id, source_file, line_no, state, date, month_year, sales_amount, price, price_min, price_max, price_avg,
+       stations_per_1000_ev, ev_density, market_potential_score, utilization_rate FROM features""")
+
+STATE_PROFILE_SQL = _over_master(_FEATURE_CTES + """
+SELECT state, sum(sales_amount) AS sales_amount, sum(revenue) AS revenue, avg(ev_penetration_rate) AS ev_penetration_rate,
+       avg(gdp_per_capita) AS gdp_per_capita, avg(total_stations) AS total_stations,
+       avg(stations_per_1000_ev) AS stations_per_1000_ev, avg(ev_density) AS ev_density, avg(price_avg) AS price_avg
+FROM features WHERE state IS NOT NULL GROUP BY state""")
+
+PRICING_ANALYSIS_SQL = _over_master(_FEATURE_CTES + """
+, g AS (SELECT manufacturer, vehicle_category, vehicle_type, sum(sales_amount) AS total_sales,
+               sum(revenue) AS total_revenue, avg(price_avg) AS avg_price, avg(price_min) AS min_price,
+               avg(price_max) AS max_price, avg(battery_capacity) AS avg_battery, avg(market_share) AS avg_market_share
+        FROM features
+        WHERE manufacturer IS NOT NULL AND vehicle_category IS NOT NULL AND vehicle_type IS NOT NULL
+        GROUP BY 1, 2, 3)
+SELECT *, max_price - min_price AS price_range_width, avg_price / nullif(avg_battery, 0) AS price_per_kwh,
+       avg_battery / nullif(avg_price, 0) * 1000 AS value_score FROM g""")
+
+CONSTRAINT_CHECKS_SQL = f"""WITH {_SILVER_CTES},
+sm AS ({SILVER_MARKET_SQL}),
+sc AS ({SILVER_CHARGING_SQL}),
+r AS (
+  SELECT 'sales_date_not_null' AS rule_name, count(*) FILTER (WHERE date IS NULL) AS violations FROM silver
+  UNION ALL SELECT 'sales_state_not_null', count(*) FILTER (WHERE state IS NULL) FROM silver
+  UNION ALL SELECT 'sales_manufacturer_not_null', count(*) FILTER (WHERE manufacturer IS NULL) FROM silver
+  UNION ALL SELECT 'sales_units_non_negative', count(*) FILTER (WHERE sales_amount < 0) FROM silver
+  UNION ALL SELECT 'sales_share_in_range', count(*) FILTER (WHERE market_share < 0 OR market_share > 1) FROM silver
+  UNION ALL SELECT 'sales_battery_positive', count(*) FILTER (WHERE battery_capacity <= 0) FROM silver
+  UNION ALL SELECT 'sales_id_unique', count(sale_id) - count(DISTINCT sale_id) FROM silver
+  UNION ALL SELECT 'market_penetration_in_range',
+    count(*) FILTER (WHERE ev_penetration_rate < 0 OR ev_penetration_rate > 1) FROM sm
+  UNION ALL SELECT 'market_key_unique',
+    count(*) FILTER (WHERE state IS NOT NULL AND date IS NOT NULL)
+    - count(DISTINCT (state, date)) FILTER (WHERE state IS NOT NULL AND date IS NOT NULL) FROM sm
+  UNION ALL SELECT 'charging_fast_within_total', count(*) FILTER (WHERE fast_chargers > total_stations) FROM sc
+)
+SELECT rule_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r"""
+
+COLUMN_PROFILE_COLUMNS = [
+    ("sale_id", "bigint"), ("date", "string"), ("state", "string"), ("manufacturer", "string"),
+    ("vehicle_category", "string"), ("vehicle_segment", "string"), ("vehicle_type", "string"),
+    ("fuel_type", "string"), ("sales_amount", "string"), ("price_range", "string"),
+    ("battery_capacity", "string"), ("charging_time", "string"), ("market_share", "string"),
+    ("source_file", "string"), ("line_no", "bigint"), ("landed_at", "timestamp"),
+]
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) * 100.0 / nullif(count(*), 0) AS null_pct FROM ev_sales_feed"
+    for c, t in COLUMN_PROFILE_COLUMNS
+)
