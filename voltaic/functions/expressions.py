@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.strip() removes: ASCII whitespace, the Unicode
-# space, line and paragraph separators, the information separators
-# U+001C..U+001F and NEXT LINE U+0085.
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
-_STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
+# Characters Python's str.strip() removes: ASCII whitespace, the
+# information separators U+001C..U+001F, NEXT LINE, NO-BREAK SPACE and
+# the Unicode space, line and paragraph separators.
+WHITESPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Grouped digits, units, percent signs, 'nan' and
@@ -26,8 +29,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove surrounding whitespace, Unicode spaces and tabs included."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Remove surrounding whitespace, Unicode spaces and tabs included.
+
+    A character-set trim, linear in the text length (no regex), which
+    matters for free-text notes thousands of characters long.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def num(c: str | Column) -> Column:

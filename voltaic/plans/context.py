@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import gold, silver
 from voltaic.operators.features import analysis_features
-from voltaic.sources.feeds import read_raw, read_table
+from voltaic.sources.feeds import read_raw, read_table, spread
 
 
 class Lakehouse:
@@ -25,7 +25,7 @@ class Lakehouse:
     # raw feeds, projected onto their declared schemas
     @cached_property
     def feed(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "ev_sales_feed")
+        return spread(read_table(self.spark, self.data_dir, "ev_sales_feed"))
 
     @cached_property
     def feed_as_given(self) -> DataFrame:
@@ -33,7 +33,7 @@ class Lakehouse:
 
     @cached_property
     def landing(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "sales_landing")
+        return spread(read_table(self.spark, self.data_dir, "sales_landing"))
 
     @cached_property
     def market_raw(self) -> DataFrame:
@@ -41,7 +41,7 @@ class Lakehouse:
 
     @cached_property
     def charging_raw(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "charging_sites")
+        return spread(read_table(self.spark, self.data_dir, "charging_sites"))
 
     @cached_property
     def catalog(self) -> DataFrame:
