@@ -150,17 +150,17 @@ def check_periods(periods: int) -> None:
         raise ValueError(f"periods must be positive, got {periods}")
 
 
-def require_rows(series: DataFrame) -> DataFrame:
-    """Fail the job when the input series is empty (checked lazily, on the executors)."""
-    n = series.agg(F.count(F.lit(1)).alias("_n"))
-    guard = F.when(F.col("_n") > 0, F.lit(True)).otherwise(F.raise_error(F.lit("forecast input has no rows")))
-    return series.crossJoin(F.broadcast(n.select(guard.alias("_ok")))).drop("_ok")
-
-
 def forecast(series: DataFrame, periods: int = 12, by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(forecast rows, model rows) for every series of (``by``..., ds, y)."""
+    """(forecast rows, model rows) for every series of (``by``..., ds, y).
+
+    The model table (one small row per series) is cached and counted
+    once, which both fails the job on empty input and keeps the series
+    from being rebuilt for the predictions.
+    """
     check_periods(periods)
-    models = fit_models(require_rows(series), by)
+    models = fit_models(series, by).cache()
+    if models.count() == 0:
+        raise ValueError("forecast input has no rows")
     return predict(models, periods, by), models
 
 

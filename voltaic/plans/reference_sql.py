@@ -11,19 +11,19 @@ from __future__ import annotations
 _WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
 
 
-def _strip(x: str) -> str:
+def sql_strip(x: str) -> str:
     return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
-def _num(x: str) -> str:
-    s = _strip(x)
+def sql_num(x: str) -> str:
+    s = sql_strip(x)
     return (
         f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
         f"THEN TRY_CAST({s} AS DOUBLE) END)"
     )
 
 
-def _date(x: str) -> str:
+def sql_date(x: str) -> str:
     return f"CAST(strptime({x}, '%Y-%m-%d') AS DATE)"
 
 
@@ -35,7 +35,7 @@ MARKET_MEASURES = (
 _SILVER_CTES = f"""
 known AS (SELECT DISTINCT state AS ks FROM market_metrics WHERE state IS NOT NULL),
 f AS (
-  SELECT e.*, {_num('e.battery_capacity')} AS bat, {_num('e.charging_time')} AS chg,
+  SELECT e.*, {sql_num('e.battery_capacity')} AS bat, {sql_num('e.charging_time')} AS chg,
          (k.ks IS NOT NULL) AS known
   FROM ev_sales_feed e LEFT JOIN known k ON e.state = k.ks
 ),
@@ -51,24 +51,24 @@ lookup AS (
   ) WHERE rn = 1
 ),
 rep AS (
-  SELECT sale_id, {_date('f2.date')} AS date,
+  SELECT sale_id, {sql_date('f2.date')} AS date,
     CASE WHEN shifted THEN l.lstate ELSE f2.state END AS state,
     CASE WHEN shifted THEN f2.state ELSE f2.manufacturer END AS manufacturer,
     vehicle_category, vehicle_segment, vehicle_type, fuel_type, sales_amount,
     CASE WHEN shifted THEN CAST(bat AS VARCHAR) ELSE price_range END AS price_range,
     CASE WHEN shifted THEN chg ELSE bat END AS battery_capacity,
-    CASE WHEN shifted THEN {_num('market_share')} ELSE chg END AS charging_time,
+    CASE WHEN shifted THEN {sql_num('market_share')} ELSE chg END AS charging_time,
     CASE WHEN shifted THEN NULL ELSE market_share END AS market_share,
     source_file, line_no, landed_at
   FROM f2 LEFT JOIN lookup l ON shifted AND f2.date = l.ld
 ),
 dd AS (SELECT DISTINCT * FROM rep),
 silver AS (
-  SELECT sale_id, date, state, upper({_strip('manufacturer')}) AS manufacturer,
+  SELECT sale_id, date, state, upper({sql_strip('manufacturer')}) AS manufacturer,
          vehicle_category, vehicle_segment, vehicle_type, fuel_type,
-         coalesce({_num('sales_amount')}, 0.0) AS sales_amount,
-         coalesce({_strip('price_range')}, '') AS price_range,
-         battery_capacity, charging_time, {_num('market_share')} AS market_share,
+         coalesce({sql_num('sales_amount')}, 0.0) AS sales_amount,
+         coalesce({sql_strip('price_range')}, '') AS price_range,
+         battery_capacity, charging_time, {sql_num('market_share')} AS market_share,
          source_file, line_no, landed_at
   FROM dd
 )"""
@@ -77,20 +77,20 @@ _PRICE_CTES = f""",
 pr AS (SELECT *, strpos(price_range, '-') AS pos FROM silver),
 pp AS (
   SELECT *,
-    CASE WHEN pos > 0 THEN {_num('substr(price_range, 1, pos - 1)')} END AS lft,
-    CASE WHEN pos > 0 THEN {_num('substr(price_range, pos + 1)')} END AS rgt
+    CASE WHEN pos > 0 THEN {sql_num('substr(price_range, 1, pos - 1)')} END AS lft,
+    CASE WHEN pos > 0 THEN {sql_num('substr(price_range, pos + 1)')} END AS rgt
   FROM pr
 ),
 parsed AS (
   SELECT * EXCLUDE (pos),
-    CASE WHEN lft IS NOT NULL AND rgt IS NOT NULL THEN (lft + rgt) / 2 ELSE {_num('price_range')} END AS parsed_price
+    CASE WHEN lft IS NOT NULL AND rgt IS NOT NULL THEN (lft + rgt) / 2 ELSE {sql_num('price_range')} END AS parsed_price
   FROM pp
 ),
 med AS (SELECT coalesce(quantile_cont(parsed_price, 0.5), 50000.0) AS fill FROM parsed),
 priced AS (SELECT parsed.*, coalesce(parsed_price, fill) AS price FROM parsed, med)"""
 
 _MASTER_CTES = _SILVER_CTES + _PRICE_CTES + f""",
-mk AS (SELECT {_date('date')} AS mdate, state AS mstate, {MARKET_MEASURES} FROM market_metrics),
+mk AS (SELECT {sql_date('date')} AS mdate, state AS mstate, {MARKET_MEASURES} FROM market_metrics),
 ch AS (
   SELECT state AS cstate,
          CAST(coalesce(sum(total_stations), 0) AS BIGINT) AS total_stations,
@@ -119,12 +119,12 @@ MASTER_COLUMNS = (
 SILVER_SALES_SQL = f"WITH {_SILVER_CTES}\nSELECT * FROM silver"
 
 SILVER_CHARGING_SQL = f"""
-SELECT site_id, state, operator, total_stations, fast_chargers, {_date('date_installed')} AS date_installed,
+SELECT site_id, state, operator, total_stations, fast_chargers, {sql_date('date_installed')} AS date_installed,
        utilization_rate
 FROM (SELECT DISTINCT * FROM charging_sites)
 """
 
-SILVER_MARKET_SQL = f"SELECT {_date('date')} AS date, state, {MARKET_MEASURES} FROM market_metrics"
+SILVER_MARKET_SQL = f"SELECT {sql_date('date')} AS date, state, {MARKET_MEASURES} FROM market_metrics"
 
 MASTER_SQL = f"WITH {_MASTER_CTES}\nSELECT {MASTER_COLUMNS} FROM master"
 
