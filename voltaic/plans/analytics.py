@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import gold, kpi, quality, reports, studies, trends
 from voltaic.plans.context import Lakehouse
 from voltaic.sources.feeds import EXPECTED_SALES_COLUMNS
-from voltaic.sources.storage import checkpoint_root, new_run_dir, write_csv, write_json
+from voltaic.sources.storage import CSV_TEXT_OPTIONS, checkpoint_root, new_run_dir, write_csv, write_json
 
 # ------------------------------------------------------------------- KPIs
 
@@ -332,7 +332,7 @@ def state_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     report = reports.state_report(gold.state_performance(Lakehouse(spark, data_dir).master))
     path = f"{new_run_dir(spark, 'reports')}/state_report_csv"
     write_csv(report, path)
-    return spark.read.schema(report.schema).option("header", True).csv(path)
+    return spark.read.schema(report.schema).option("header", True).options(**CSV_TEXT_OPTIONS).csv(path)
 
 
 # ---------------------------------------------------------------- quality

@@ -120,6 +120,8 @@ def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("mode", "PERMISSIVE")
         .option("multiLine", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

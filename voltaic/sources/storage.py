@@ -50,9 +50,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
-    """Headered CSV report written as one file (reports are small)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Headered CSV report written as one file (reports are small).
+
+    Text is written as is: Spark's default would trim padded names.
+    """
+    df.coalesce(1).write.mode("overwrite").option("header", True).options(**CSV_TEXT_OPTIONS).csv(path)
     return path
 
 
