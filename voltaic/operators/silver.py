@@ -92,9 +92,11 @@ def repair_shifted_rows(feed: DataFrame, market: DataFrame) -> DataFrame:
     the old state, and state the first known state seen on the same date
     text (NULL if none).  Other rows keep their values.
 
-    Only shifted rows (a small share) go through the date lookup join;
-    the rest pass straight through, so the bulk of the feed is never
-    shuffled for the repair.
+    The per-date lookup has one row per distinct date text.  Every
+    non-NULL date text must be a calendar date (the job fails otherwise),
+    so the lookup is bounded by the days the feed covers (a few hundred
+    per year of reports), not by its row count; it is broadcast, and the
+    repair is a map-side join that never shuffles the feed.
     """
     flagged = flag_known_state(
         feed.withColumn("battery_capacity", num("battery_capacity")).withColumn(
@@ -105,31 +107,27 @@ def repair_shifted_rows(feed: DataFrame, market: DataFrame) -> DataFrame:
     flagged = flagged.withColumn(
         "_shifted", F.coalesce((~F.col("_known")) & F.col("manufacturer").isin(*FUEL_WORDS), F.lit(False))
     )
-    lookup = first_known_state_by_date(flagged)
-    kept = flagged.where(~F.col("_shifted")).select(*SILVER_SALES_COLUMNS)
-    moved = (
-        flagged.where(F.col("_shifted"))
-        .join(lookup, F.col("date") == F.col("_lookup_date"), "left")
-        .select(
-            "sale_id",
-            "date",
-            F.col("_lookup_state").alias("state"),
-            F.col("state").alias("manufacturer"),
-            "vehicle_category",
-            "vehicle_segment",
-            "vehicle_type",
-            "fuel_type",
-            "sales_amount",
-            double_text(F.col("battery_capacity")).alias("price_range"),
-            F.col("charging_time").alias("battery_capacity"),
-            num("market_share").alias("charging_time"),
-            F.lit(None).cast("string").alias("market_share"),
-            "source_file",
-            "line_no",
-            "landed_at",
-        )
+    lookup = F.broadcast(first_known_state_by_date(flagged))
+    joined = flagged.join(lookup, F.col("_shifted") & (F.col("date") == F.col("_lookup_date")), "left")
+    sh = F.col("_shifted")
+    return joined.select(
+        "sale_id",
+        "date",
+        F.when(sh, F.col("_lookup_state")).otherwise(F.col("state")).alias("state"),
+        F.when(sh, F.col("state")).otherwise(F.col("manufacturer")).alias("manufacturer"),
+        "vehicle_category",
+        "vehicle_segment",
+        "vehicle_type",
+        "fuel_type",
+        "sales_amount",
+        F.when(sh, double_text(F.col("battery_capacity"))).otherwise(F.col("price_range")).alias("price_range"),
+        F.when(sh, F.col("charging_time")).otherwise(F.col("battery_capacity")).alias("battery_capacity"),
+        F.when(sh, num("market_share")).otherwise(F.col("charging_time")).alias("charging_time"),
+        F.when(sh, F.lit(None).cast("string")).otherwise(F.col("market_share")).alias("market_share"),
+        "source_file",
+        "line_no",
+        "landed_at",
     )
-    return kept.unionByName(moved)
 
 
 def clean_sales(feed: DataFrame, market: DataFrame) -> DataFrame:

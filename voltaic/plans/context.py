@@ -25,7 +25,7 @@ class Lakehouse:
     # raw feeds, projected onto their declared schemas
     @cached_property
     def feed(self) -> DataFrame:
-        return spread(read_table(self.spark, self.data_dir, "ev_sales_feed"))
+        return spread(read_table(self.spark, self.data_dir, "ev_sales_feed"), by=["source_file", "line_no"])
 
     @cached_property
     def feed_as_given(self) -> DataFrame:
@@ -33,7 +33,7 @@ class Lakehouse:
 
     @cached_property
     def landing(self) -> DataFrame:
-        return spread(read_table(self.spark, self.data_dir, "sales_landing"))
+        return spread(read_table(self.spark, self.data_dir, "sales_landing"), by=["sale_id"])
 
     @cached_property
     def market_raw(self) -> DataFrame:
@@ -41,7 +41,7 @@ class Lakehouse:
 
     @cached_property
     def charging_raw(self) -> DataFrame:
-        return spread(read_table(self.spark, self.data_dir, "charging_sites"))
+        return spread(read_table(self.spark, self.data_dir, "charging_sites"), by=["site_id"])
 
     @cached_property
     def catalog(self) -> DataFrame:

@@ -91,19 +91,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, by: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
     """Redistribute a table that arrives in fewer splits than there are cores.
 
     A small Parquet file with one row group is read by one task, which
     would then run every row-level step of the job alone.  Large inputs
     are already split by the scan and pass through untouched; only
     tables with fewer input partitions than ``min_partitions`` (default:
-    the session's parallelism) are hash-partitioned on all their columns,
-    which is deterministic under task retries and needs no sort.
+    the session's parallelism) are hash-partitioned, on ``by`` (default:
+    every column), which is deterministic under task retries and needs
+    no sort.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *[df[c] for c in df.columns])
+        return df.repartition(target, *[df[c] for c in (by or df.columns)])
     return df
 
 
