@@ -58,7 +58,7 @@ FEED_SCHEMAS = {
     "model_catalog_updates": MODEL_CATALOG_SCHEMA,
 }
 
-# The columns a sales feed must carry (the reference schema of a report).
+# The columns every sales report must carry.
 EXPECTED_SALES_COLUMNS = [
     "date", "state", "manufacturer", "vehicle_category", "vehicle_segment", "fuel_type",
     "sales_amount", "price_range", "battery_capacity", "charging_time", "market_share",
