@@ -191,3 +191,63 @@ def state_report(state_perf: DataFrame) -> DataFrame:
         "rank",
     )
 
+
+
+def top_names(df: DataFrame, name: str, metric: str, k: int, ascending: bool = False) -> DataFrame:
+    """One row: the ``k`` names with the largest (or smallest) non-NULL metric, in order.
+
+    Works on one row per name (states, makers); ties go to the smaller name.
+    """
+    order = F.col(metric).asc() if ascending else F.col(metric).desc()
+    w = Window.orderBy(order, F.col(name).asc())
+    ranked = df.where(F.col(metric).isNotNull()).withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
+    agg = ranked.agg(F.array_sort(F.collect_list(F.struct("_pos", F.col(name).alias("_n")))).alias("_s"))
+    return agg.select(F.transform(F.coalesce(F.col("_s"), F.array()), lambda x: x["_n"]).alias("names"))
+
+
+def strategy_report(overview: DataFrame, state_perf: DataFrame, segments: DataFrame, leaders: DataFrame,
+                    landscape: DataFrame, pricing: DataFrame, incentive: DataFrame, underserved: DataFrame,
+                    opportunity: DataFrame, growth: DataFrame, gap: DataFrame) -> DataFrame:
+    """One nested record in six parts: overview, competition, pricing,
+    infrastructure, opportunity and templated recommendations.
+    """
+    seg_counts = segments.groupBy("segment_name").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("segment_name", "n")))).alias("segment_counts")
+    )
+    top3 = top_names(state_perf, "state", "sales_amount", 3).withColumnRenamed("names", "top_states")
+    part_overview = overview.crossJoin(seg_counts).crossJoin(top3).select(
+        F.struct("total_sales", "total_revenue", "n_states", "n_manufacturers", "segment_counts", "top_states")
+        .alias("overview")
+    )
+    titles = leaders.agg(F.map_from_entries(F.collect_list(F.struct("title", "manufacturer"))).alias("leaders"))
+    positions = landscape.where(F.col("price_position").isNotNull()).groupBy("price_position").agg(
+        F.count(F.lit(1)).alias("n")
+    ).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("price_position", "n")))).alias("price_positions"))
+    part_competition = titles.crossJoin(positions).select(F.struct("leaders", "price_positions").alias("competition"))
+    part_pricing = pricing.select(F.struct(*pricing.columns).alias("pricing"))
+    under = top_names(underserved, "state", "stations_per_1000_ev", 1_000_000, ascending=True).withColumnRenamed(
+        "names", "underserved_states"
+    )
+    part_infra = incentive.crossJoin(under).select(
+        F.struct("with_incentive", "without_incentive", "uplift", "underserved_states").alias("infrastructure")
+    )
+    part_opportunity = (
+        top_names(opportunity, "state", "opportunity_score", 5).withColumnRenamed("names", "top_opportunity")
+        .crossJoin(top_names(growth, "state", "growth_potential", 3).withColumnRenamed("names", "top_growth"))
+        .crossJoin(top_names(gap, "state", "infrastructure_gap", 3).withColumnRenamed("names", "biggest_gaps"))
+        .select(F.struct("top_opportunity", "top_growth", "biggest_gaps").alias("opportunity"))
+    )
+    row = (
+        part_overview.crossJoin(part_competition).crossJoin(part_pricing)
+        .crossJoin(part_infra).crossJoin(part_opportunity)
+    )
+    recs = F.array(
+        F.format_string("Prioritise %s: the strongest combined opportunity.",
+                        F.coalesce(F.array_join(F.slice("opportunity.top_opportunity", 1, 3), ", "), F.lit("none"))),
+        F.format_string("Expand charging in %d under-served states.", F.size("infrastructure.underserved_states")),
+        F.format_string("Lead with %s products; the best-selling category.",
+                        F.coalesce(F.col("pricing.top_category"), F.lit("no"))),
+        F.format_string("Incentives lift mean penetration by %s points.",
+                        F.coalesce(F.format_string("%.4f", F.col("infrastructure.uplift")), F.lit("an unknown number of"))),
+    )
+    return row.withColumn("recommendations", recs)

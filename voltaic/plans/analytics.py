@@ -380,3 +380,35 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and extra columns of the raw feed against the sales schema."""
     return quality.schema_drift(spark, Lakehouse(spark, data_dir).feed_as_given.columns, EXPECTED_SALES_COLUMNS)
+
+
+def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested strategy record (overview, competition, pricing, infrastructure,
+    opportunity, recommendations), also written as one JSON record.
+    """
+    from voltaic.operators import ml
+
+    lh = Lakehouse(spark, data_dir)
+    m, f = lh.master, lh.features
+    profile = studies.state_profile(f)
+    landscape = studies.competitive_landscape(studies.manufacturer_profile(m))
+    pricing = studies.pricing_analysis(f)
+    impact = studies.infrastructure_impact(f)
+    growth = studies.growth_potential(f)
+    gap = studies.infrastructure_gap(m)
+    record = reports.strategy_report(
+        reports.market_overview(m, lh.silver_market, lh.silver_charging),
+        gold.state_performance(m),
+        ml.state_segments(profile),
+        reports.market_leaders(landscape, studies.price_per_kwh_ranking(pricing)),
+        landscape,
+        studies.pricing_summary(pricing),
+        studies.incentive_impact(impact),
+        studies.underserved_states(impact),
+        studies.opportunity_score(growth, gap),
+        growth,
+        gap,
+    )
+    path = f"{new_run_dir(spark, 'reports')}/strategy_report"
+    write_json(record, path)
+    return spark.read.schema(record.schema).json(path)
