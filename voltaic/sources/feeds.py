@@ -127,6 +127,50 @@ def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     )
 
 
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strip surrounding whitespace from column names."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "-NaN", "#N/A", "n/a", "<NA>"]
+
+
+def read_csv_as_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV matched to ``schema`` by (trimmed) header name.
+
+    Every field is read as text first; columns missing from the file
+    are NULL and extra columns pass through after the declared ones.
+    Typed columns are cast from text with ``try_cast``, so a bad value
+    becomes NULL instead of failing the read.
+    """
+    from pyspark.sql import functions as F
+
+    raw = trim_headers(
+        spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    present = set(raw.columns)
+    declared = [f.name for f in schema.fields]
+    cols = [
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c not in declared])
+
+
+def read_landing(spark: SparkSession, path: str, schema: T.StructType, now=None) -> DataFrame:
+    """A landed batch: CSV read as text, anything else as Parquet; stamped on arrival."""
+    from pyspark.sql import functions as F
+
+    if path.lower().endswith(".csv"):
+        df = read_csv_as_text(spark, path, schema)
+    else:
+        df = spark.read.schema(schema).parquet(path)
+    stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    return df.withColumn("_ingest_timestamp", stamp)
+
+
 def read_json_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON lines with a declared schema; an absent key reads as NULL."""
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
