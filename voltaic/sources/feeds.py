@@ -102,8 +102,12 @@ def spread(df: DataFrame, by: list[str] | None = None, min_partitions: int | Non
     every column), which is deterministic under task retries and needs
     no sort.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's own splits
+        return df
+    if splits < target:
         return df.repartition(target, *[df[c] for c in (by or df.columns)])
     return df
 
