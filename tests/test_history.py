@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from voltaic.operators import history
 from voltaic.plans import tables
+from voltaic.sources.feeds import SALES_TEXT_COLUMNS
+from voltaic.sources.keyed_table import KeyedSalesTable
 from voltaic.sources.storage import new_run_dir, rewrite_compacted
 
 T0 = dt.datetime(2026, 1, 1)
@@ -66,20 +68,20 @@ def test_upsert_matches_brute_force_and_replay_is_harmless(spark):
 
 def test_keyed_table_skips_a_replayed_batch(spark):
     base = new_run_dir(spark, "test_keyed")
-    schema = "sale_id long, batch_id long, " + ", ".join(f"{c} string" for c in tables.SALES_TEXT_COLUMNS) + \
+    schema = "sale_id long, batch_id long, " + ", ".join(f"{c} string" for c in SALES_TEXT_COLUMNS) + \
         ", landed_at timestamp"
     feed = spark.createDataFrame(
-        [(1, None) + ("x",) * len(tables.SALES_TEXT_COLUMNS) + (T0,)], schema
+        [(1, None) + ("x",) * len(SALES_TEXT_COLUMNS) + (T0,)], schema
     ).drop("batch_id")
     batch = spark.createDataFrame(
-        [(None, 5) + ("y",) * len(tables.SALES_TEXT_COLUMNS) + (T0,), (1, 5) + ("z",) * len(tables.SALES_TEXT_COLUMNS) + (T0 + dt.timedelta(1),)],
+        [(None, 5) + ("y",) * len(SALES_TEXT_COLUMNS) + (T0,), (1, 5) + ("z",) * len(SALES_TEXT_COLUMNS) + (T0 + dt.timedelta(1),)],
         schema,
     )
-    t = tables.KeyedSalesTable(spark, base, rows_per_file=1)
+    t = KeyedSalesTable(spark, base, rows_per_file=1)
     t.load(feed)
     t.merge(batch, 5)
     once = sorted(r["date"] for r in t.current.collect())
-    reopened = tables.KeyedSalesTable.open(spark, base, rows_per_file=1)
+    reopened = KeyedSalesTable.open(spark, base, rows_per_file=1)
     reopened.merge(batch, 5)
     assert sorted(r["date"] for r in reopened.current.collect()) == once == ["y", "z"]
 
