@@ -32,13 +32,6 @@ def at_latest(master: DataFrame) -> DataFrame:
     return master.join(L, master["date"] == L["_L"], "left_semi")
 
 
-def date_totals(master: DataFrame) -> DataFrame:
-    """Units and revenue per non-NULL date (one row per date)."""
-    return master.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.sum("sales_amount").alias("_units"), F.sum("revenue").alias("_revenue")
-    )
-
-
 def year_ago_anchor(dates: DataFrame) -> DataFrame:
     """One row (``_L``, ``_P``): latest date and greatest date <= latest - 12 months."""
     L = F.broadcast(dates.agg(F.max("date").alias("_L")).where(F.col("_L").isNotNull()))
@@ -47,22 +40,45 @@ def year_ago_anchor(dates: DataFrame) -> DataFrame:
     return L.crossJoin(F.broadcast(P))
 
 
-def market_kpis(master: DataFrame) -> DataFrame:
-    dates = date_totals(master)
-    anchor = year_ago_anchor(dates)
-    cur = dates.join(F.broadcast(anchor), dates["date"] == anchor["_L"]).select(
-        F.col("_units").alias("total_sales"), F.col("_revenue").alias("total_revenue"), "_P"
-    )
-    prev = dates.select(F.col("date").alias("_pd"), F.col("_units").alias("_prev_units"))
-    head = cur.join(prev, F.col("_P") == F.col("_pd"), "left")
-    states = (
-        at_latest(master)
-        .where(F.col("state").isNotNull())
-        .groupBy("state")
-        .agg(F.avg("ev_penetration_rate").alias("_p"), F.max("total_stations").alias("_st"))
-        .agg(F.avg("_p").alias("_m"), F.sum("_st").alias("_stations"))
+def date_state_rollup(master: DataFrame) -> DataFrame:
+    """One row per (dated, state) pair: units, revenue, penetration sum and
+    count, and the largest station total.  The KPI and benchmark queries
+    work from this rollup, so master is read once for all of them.
+    """
+    return master.where(F.col("date").isNotNull()).groupBy("date", "state").agg(
+        F.sum("sales_amount").alias("_units"),
+        F.sum("revenue").alias("_revenue"),
+        F.sum("ev_penetration_rate").alias("_pen_sum"),
+        F.count("ev_penetration_rate").alias("_pen_n"),
+        F.max("total_stations").alias("_st"),
     )
-    out = head.crossJoin(F.broadcast(states))
+
+
+def _with_periods(rollup: DataFrame) -> DataFrame:
+    """Adds ``_L`` (latest date) and ``_P`` (greatest date <= _L - 12 months).
+
+    The windows span the whole rollup, one row per (date, state) pair, so
+    the KPI plan stays a single chain over one read of master instead of
+    several branches that would each rebuild it.
+    """
+    whole = Window.partitionBy()
+    with_l = rollup.withColumn("_L", F.max("date").over(whole))
+    anchor = F.when(F.col("date") <= F.add_months(F.col("_L"), -12), F.col("date"))
+    return with_l.withColumn("_P", F.max(anchor).over(whole))
+
+
+def market_kpis(master: DataFrame) -> DataFrame:
+    r = _with_periods(date_state_rollup(master))
+    at_l = F.col("date") == F.col("_L")
+    state_at_l = at_l & F.col("state").isNotNull()
+    agg = r.agg(
+        F.max("_L").alias("_latest"),
+        F.sum(F.when(at_l, F.col("_units"))).alias("total_sales"),
+        F.sum(F.when(at_l, F.col("_revenue"))).alias("total_revenue"),
+        F.sum(F.when(F.col("date") == F.col("_P"), F.col("_units"))).alias("_prev_units"),
+        F.avg(F.when(state_at_l, F.try_divide("_pen_sum", "_pen_n"))).alias("_m"),
+        F.sum(F.when(state_at_l, F.col("_st"))).alias("_stations"),
+    ).where(F.col("_latest").isNotNull())
     yoy = F.when(
         F.col("_prev_units").isNull() | (F.col("_prev_units") <= 0), F.lit(0.0)
     ).otherwise((F.col("total_sales") - F.col("_prev_units")) / F.col("_prev_units") * F.lit(100.0))
@@ -72,7 +88,7 @@ def market_kpis(master: DataFrame) -> DataFrame:
             F.lit(250.0),
         )
     )
-    return out.select(
+    return agg.select(
         F.col("total_sales").cast("double").alias("total_sales"),
         F.col("total_revenue").cast("double").alias("total_revenue"),
         round_half_even(yoy, 2).alias("yoy_growth"),
@@ -85,21 +101,15 @@ def market_kpis(master: DataFrame) -> DataFrame:
 
 
 def benchmark_states(master: DataFrame) -> DataFrame:
-    per_state = (
-        at_latest(master)
-        .where(F.col("state").isNotNull())
-        .groupBy("state")
-        .agg(F.avg("ev_penetration_rate").alias("ev_penetration_rate"))
+    r = _with_periods(date_state_rollup(master))
+    per_state = r.where((F.col("date") == F.col("_L")) & F.col("state").isNotNull()).select(
+        "state", F.try_divide("_pen_sum", "_pen_n").alias("ev_penetration_rate")
     )
-    national = per_state.agg(F.avg("ev_penetration_rate").alias("_n"))
-    return per_state.crossJoin(F.broadcast(national)).select(
+    n = F.avg("ev_penetration_rate").over(Window.partitionBy())
+    return per_state.select(
         "state",
         "ev_penetration_rate",
-        (
-            (F.col("ev_penetration_rate") - F.col("_n"))
-            / F.greatest(F.col("_n"), F.lit(1e-9))
-            * F.lit(100.0)
-        ).alias("vs_national_avg"),
+        ((F.col("ev_penetration_rate") - n) / F.greatest(n, F.lit(1e-9)) * F.lit(100.0)).alias("vs_national_avg"),
     )
 
 

@@ -36,12 +36,16 @@ def state_profile(features: DataFrame) -> DataFrame:
 
 
 def with_share_of_total(df: DataFrame, value: str, out: str, digits: int | None = None) -> DataFrame:
-    """value / (sum of value over all rows) * 100, NULL when the sum is 0."""
-    total = df.agg(F.sum(value).alias("_total"))
-    share = F.try_divide(F.col(value).cast("double"), F.col("_total").cast("double")) * F.lit(100.0)
+    """value / (sum of value over all rows) * 100, NULL when the sum is 0.
+
+    ``df`` holds aggregated rows (one per maker or state); the total is a
+    window over them, so the plan does not branch back into its input.
+    """
+    total = F.sum(value).over(Window.partitionBy())
+    share = F.try_divide(F.col(value).cast("double"), total.cast("double")) * F.lit(100.0)
     if digits is not None:
         share = F.rint(share * F.lit(10.0**digits)) / F.lit(10.0**digits)
-    return df.crossJoin(F.broadcast(total)).withColumn(out, share).drop("_total")
+    return df.withColumn(out, share)
 
 
 def manufacturer_profile(master: DataFrame) -> DataFrame:
@@ -121,11 +125,13 @@ def price_position(avg_price: Column, lo: Column, hi: Column) -> Column:
 
 
 def competitive_landscape(profile: DataFrame) -> DataFrame:
-    bounds = profile.agg(F.min("avg_price").alias("_lo"), F.max("avg_price").alias("_hi"))
-    return profile.crossJoin(F.broadcast(bounds)).select(
+    whole = Window.partitionBy()
+    return profile.select(
         *profile.columns,
         safe_div("avg_battery", "avg_charging_time").alias("tech_leadership"),
-        price_position(F.col("avg_price"), F.col("_lo"), F.col("_hi")).alias("price_position"),
+        price_position(
+            F.col("avg_price"), F.min("avg_price").over(whole), F.max("avg_price").over(whole)
+        ).alias("price_position"),
     )
 
 
@@ -238,11 +244,10 @@ def incentive_impact(impact: DataFrame) -> DataFrame:
 
 
 def underserved_states(impact: DataFrame, threshold: float = 1.0) -> DataFrame:
-    target = impact.agg(F.avg("stations_per_1000_ev").alias("target"))
+    spe = F.col("stations_per_1000_ev")
     return (
-        impact.where(F.col("stations_per_1000_ev").isNotNull() & (F.col("stations_per_1000_ev") < F.lit(threshold)))
-        .crossJoin(F.broadcast(target))
-        .select("state", "stations_per_1000_ev", "target")
+        impact.select("state", "stations_per_1000_ev", F.avg(spe).over(Window.partitionBy()).alias("target"))
+        .where(spe.isNotNull() & (spe < F.lit(threshold)))
     )
 
 
@@ -288,18 +293,20 @@ def infrastructure_gap(master: DataFrame, target: float = 2.0) -> DataFrame:
 
 
 def zscore_columns(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Adds population z-scores: {output: input}; 0 when the deviation is 0."""
-    stats = df.agg(
-        *[F.avg(src).alias(f"_mu_{out}") for out, src in cols.items()],
-        *[F.stddev_pop(src).alias(f"_sd_{out}") for out, src in cols.items()],
-    )
-    joined = df.crossJoin(F.broadcast(stats))
-    for out, src in cols.items():
-        z = F.when(F.col(src).isNull(), F.lit(None).cast("double")).when(
-            F.col(f"_sd_{out}") == 0, F.lit(0.0)
-        ).otherwise((F.col(src) - F.col(f"_mu_{out}")) / F.col(f"_sd_{out}"))
-        joined = joined.withColumn(out, z)
-    return joined.drop(*[f"_mu_{o}" for o in cols], *[f"_sd_{o}" for o in cols])
+    """Adds population z-scores: {output: input}; 0 when the deviation is 0.
+
+    For aggregated rows (one per state): mean and deviation are windows
+    over all rows.
+    """
+    whole = Window.partitionBy()
+    out = df
+    for name, src in cols.items():
+        mu, sd = F.avg(src).over(whole), F.stddev_pop(src).over(whole)
+        z = F.when(F.col(src).isNull(), F.lit(None).cast("double")).when(sd == 0, F.lit(0.0)).otherwise(
+            (F.col(src) - mu) / sd
+        )
+        out = out.withColumn(name, z)
+    return out
 
 
 def opportunity_score(growth: DataFrame, gap: DataFrame) -> DataFrame:
