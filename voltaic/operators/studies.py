@@ -337,29 +337,51 @@ CORRELATION_COLUMNS = [
 def correlation_matrix(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows.
 
-    One aggregate computes the co-moment sums of every unordered pair
-    (Spark's regr_* aggregates skip rows where either side is NULL); r
-    is NULL with fewer than two rows or a constant side.
+    Each row is unfolded into one (pair, y, x) entry per unordered pair
+    with both values present; a group-by on the pair then computes the
+    co-moment sums with Spark's numerically stable regr_* aggregates (a
+    partial aggregate per task, so only one small row per pair and task
+    is shuffled).  r is NULL with fewer than two rows or a constant side.
     """
     cols = cols or CORRELATION_COLUMNS
     pairs = [(a, a) for a in cols] + list(combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"_n{i}"),
-            F.regr_sxy(y, x).alias(f"_sxy{i}"),
-            F.regr_sxx(y, x).alias(f"_sxx{i}"),
-            F.regr_syy(y, x).alias(f"_syy{i}"),
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
+            for i, (a, b) in enumerate(pairs)
         ]
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        defined = (F.col(f"_n{i}") >= 2) & (F.col(f"_sxx{i}") > 0) & (F.col(f"_syy{i}") > 0)
-        r = F.when(defined, F.lit(1.0) if a == b else F.col(f"_sxy{i}") / F.sqrt(F.col(f"_sxx{i}") * F.col(f"_syy{i}")))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return features.agg(*aggs).select(F.inline(F.array(*entries)))
+    )
+    moments = (
+        features.select(F.inline(entries))
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .groupBy("pair")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+        )
+    )
+    names = features.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
+    )
+    joined = F.broadcast(names).join(moments, "pair", "left")
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(
+        defined,
+        F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))),
+    )
+    both = F.when(
+        F.col("col_a") == F.col("col_b"), F.array(F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
+            F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b")),
+        )
+    )
+    return joined.select(r.alias("r"), F.explode(both).alias("_p")).select(
+        F.col("_p.a").alias("col_a"), F.col("_p.b").alias("col_b"), "r"
+    )
 
 
 def sales_drivers(matrix: DataFrame, threshold: float = 0.3, target: str = "sales_amount") -> DataFrame:

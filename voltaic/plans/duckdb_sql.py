@@ -603,3 +603,21 @@ FROM market_metrics
 UNION ALL
 SELECT 'charging_sites', max({sql_date('date_installed')}),
        CAST(current_date - max({sql_date('date_installed')}) AS INTEGER) FROM charging_sites"""
+
+_CORR_COLUMNS = [
+    "sales_amount", "revenue", "market_share", "battery_capacity", "price_avg", "ev_penetration_rate",
+    "gdp_per_capita", "gasoline_price", "total_stations", "stations_per_1000_ev", "ev_density",
+]
+
+CORRELATION_MATRIX_SQL = _over_master(_FEATURE_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    f"CASE WHEN count(*) FILTER (WHERE \"{a}\" IS NOT NULL AND \"{b}\" IS NOT NULL) >= 2 "
+    f"AND regr_sxx(\"{a}\", \"{b}\") > 0 AND regr_syy(\"{a}\", \"{b}\") > 0 "
+    f"THEN {'1.0' if a == b else f'regr_sxy(\"{a}\", \"{b}\") / sqrt(regr_sxx(\"{a}\", \"{b}\") * regr_syy(\"{a}\", \"{b}\"))'} "
+    f"END AS r FROM features"
+    for a in _CORR_COLUMNS for b in _CORR_COLUMNS
+))
+
+SALES_DRIVERS_SQL = f"""SELECT feature, r, CAST(row_number() OVER (ORDER BY r DESC, feature) AS INTEGER) AS position
+FROM (SELECT col_b AS feature, r FROM ({CORRELATION_MATRIX_SQL.replace('WITH ', 'WITH ', 1)})
+      WHERE col_a = 'sales_amount' AND col_b <> 'sales_amount' AND r IS NOT NULL AND abs(r) > 0.3)"""
