@@ -621,3 +621,23 @@ CORRELATION_MATRIX_SQL = _over_master(_FEATURE_CTES + "\n" + "\nUNION ALL\n".joi
 SALES_DRIVERS_SQL = f"""SELECT feature, r, CAST(row_number() OVER (ORDER BY r DESC, feature) AS INTEGER) AS position
 FROM (SELECT col_b AS feature, r FROM ({CORRELATION_MATRIX_SQL.replace('WITH ', 'WITH ', 1)})
       WHERE col_a = 'sales_amount' AND col_b <> 'sales_amount' AND r IS NOT NULL AND abs(r) > 0.3)"""
+
+_FEED_COLUMNS = [c for c, _ in COLUMN_PROFILE_COLUMNS]
+_MASTER_COLUMN_LIST = [c.strip() for c in MASTER_COLUMNS.split(",")]
+
+
+def _quality_select(name: str, source: str, cols: list[str]) -> str:
+    nulls = " + ".join(f'CAST("{c}" IS NULL AS BIGINT)' for c in cols)
+    n = len(cols)
+    return f"""SELECT '{name}' AS table_name, rows AS total_rows, CAST({n} AS INTEGER) AS total_columns,
+       null_cells, rows - distinct_rows AS duplicate_rows,
+       CASE WHEN rows = 0 THEN 100.0 ELSE round_even(greatest(0.0, 100 - 100.0 * null_cells / (rows * {n})
+            - 100.0 * (rows - distinct_rows) / rows) * 100, 0) / 100 END AS quality_score
+FROM (SELECT count(*) AS rows, coalesce(sum({nulls}), 0) AS null_cells,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM {source})) AS distinct_rows FROM {source})"""
+
+
+QUALITY_GATE_SQL = _over_master(f""", mview AS (SELECT {MASTER_COLUMNS} FROM master),
+q AS ({_quality_select('ev_sales_feed', 'ev_sales_feed', _FEED_COLUMNS)}
+      UNION ALL {_quality_select('master', 'mview', _MASTER_COLUMN_LIST)})
+SELECT *, quality_score >= 90 AS passed FROM q""")
