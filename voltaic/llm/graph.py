@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from voltaic.sources.storage import materialize
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcasting if it has few rows; otherwise the join shuffles.
+
+    For keys and other narrow rows only.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, component) for each node of ``edges`` (a, b: bigint).
 

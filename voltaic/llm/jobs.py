@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import decontamination, line_dedup, line_quality, repeated_passages, simhash
+from voltaic.llm import decontamination, license_scan, line_dedup, line_quality, private_data, repeated_passages, simhash, source_mixing
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,22 @@ def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 50-byte strings that earlier documents have."""
     return repeated_passages.without_repeats(table(spark, data_dir, "documents"))
+
+
+def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to read each document so that good, junk and toxic text meet their shares."""
+    return source_mixing.mixing_rates(spark, table(spark, data_dir, "documents"), source_mixing.kinds(table(spark, data_dir, "labels")))
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by the plain rules and all spans, added ones included."""
+    found = private_data.find_private_data(spark, table(spark, data_dir, "documents"))
+    spans = found.select("doc_id", "plain", "added", private_data.in_order(F.concat("plain", "added")).alias("all"))
+    return spans.select(
+        "doc_id", *[F.size(private_data.of_kind(F.col("plain"), k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS],
+        F.sha2(private_data.as_text(F.col("plain")), 256).alias("base_sha256"), private_data.as_text(F.col("all")).alias("spans"), F.size("added").cast("long").alias("n_added"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family of every paragraph that speaks of one."""
+    return license_scan.find_licenses(spark, table(spark, data_dir, "documents"))

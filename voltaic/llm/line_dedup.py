@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from voltaic.llm.graph import connected_components
+from voltaic.llm.graph import broadcast_if_small, connected_components
 from voltaic.llm.textarrays import RollingHash, mix, runs, slices
 from voltaic.sources.storage import materialize
 
@@ -175,7 +175,7 @@ def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS
     pairs = rows.repartition("key").sortWithinPartitions("key", "line").mapInArrow(candidates(max_edits), "a bigint, b bigint")
     pairs = materialize(pairs.distinct(), spark, "line_pairs")
     asked = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = materialize(lines_of(docs, min_chars).join(asked, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
+    texts = materialize(lines_of(docs, min_chars).join(broadcast_if_small(asked), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
 
     @F.udf("boolean", useArrow=True)
     def close(a, b):

@@ -38,7 +38,7 @@ IS_MARK = _bytes_in("!?{}[]=_~^\\@")
 IS_STOP = _bytes_in(".:;,")
 #: A UTF-8 byte that begins a character.
 IS_CHAR = (np.arange(256) & 0xC0) != 0x80
-FEATURES = ("one", "symbols", "upper case", "digits", "marks", "stops", "word length", "few words", "repeated line", "repeated words")
+FEATURES = ("one", "symbols", "upper case", "digits", "marks", "stops", "word length", "few words", "repeated line", "repeated words", "echoes")
 
 
 @dataclass
@@ -64,10 +64,11 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> Measures:
     text_of = owner(offsets, starts)
     words = np.bincount(text_of, minlength=n)
 
+    word = hashes.of(starts, ends)
+    echo = np.append(False, (word[1:] == word[:-1]) & (text_of[1:] == text_of[:-1]))[: len(word)]
     repeated = np.zeros(len(starts), bool)
     last = len(starts) - REPEAT_WINDOW + 1
     if last > 0:
-        word = hashes.of(starts, ends)
         window = np.zeros(last, np.uint64)
         for j in range(REPEAT_WINDOW):
             window = (window + word[j : j + last]) * np.uint64(0x9E3779B97F4A7C15)
@@ -93,10 +94,11 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> Measures:
     w0, w1 = np.searchsorted(starts, first), np.searchsorted(starts, end)
     line_words = w1 - w0
     chars = np.maximum(totals(inside & IS_CHAR[data], first, end), 1)
-    share = lambda table: totals(table[data], first, end) / chars
+    share = lambda table: np.minimum(10 * totals(table[data], first, end) / chars, 5)
     features = np.column_stack([
         np.ones(len(first)), share(IS_SYMBOL), share(IS_UPPER), share(IS_DIGIT), share(IS_MARK), share(IS_STOP),
         np.minimum(chars / line_words, 20) / 10, 1 / line_words, again, totals(repeated, w0, w1) / line_words,
+        np.minimum(10 * totals(echo, w0, w1) / line_words, 5),
     ]) if len(first) else np.zeros((0, len(FEATURES)))
     per_text = lambda flags: totals(flags, offsets[:-1], offsets[1:])
     return Measures(
@@ -137,7 +139,7 @@ class LineField:
         return label
 
     @classmethod
-    def fit(cls, line_text: np.ndarray, features: np.ndarray, label: np.ndarray, turns: int = 150, ridge: float = 1e-3) -> LineField:
+    def fit(cls, line_text: np.ndarray, features: np.ndarray, label: np.ndarray, turns: int = 300, ridge: float = 1e-4) -> LineField:
         """Maximum conditional likelihood by forward-backward and adaptive gradient steps."""
         field = cls(np.zeros((features.shape[1], 2)), np.zeros((2, 2)))
         if not len(label):

@@ -302,8 +302,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     without any are left out, as are null and shorter texts and rows
     without doc_id.  doc_id must be unique; rows repeated whole do no harm.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    anchors = docs.mapInArrow(anchors_of, "anchor bigint, doc_id bigint").repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    anchors = docs.select("doc_id", "text").mapInArrow(anchors_of, "anchor bigint, doc_id bigint").repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     shared = anchors.mapInArrow(shared_anchors, "anchor bigint, doc_id bigint").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     pieces = docs.join(shared, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
         stretches, "anchor bigint, doc_id bigint, first bigint, piece binary")
@@ -312,7 +311,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """What removing the repeated passages leaves of each document: sizes and a digest."""
+    """What removing the repeated passages leaves of each document: sizes and a digest.
+
+    Of equal texts only that of the smallest doc_id is searched; the
+    others are repeats from end to end.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.join(repeated_passages(docs), "doc_id", "left").select("doc_id", "text", "starts", "ends").mapInArrow(
-        summary, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    first = docs.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("_first")).select("_first")
+    docs = docs.join(first, F.col("doc_id") == F.col("_first"), "left")
+    spans = repeated_passages(docs.where("_first is not null"))
+    size = F.octet_length("text")
+    copy = F.col("_first").isNull() & F.col("doc_id").isNotNull() & (size >= LENGTH)
+    whole = lambda at: F.array(at.cast("long"))
+    return docs.join(spans, "doc_id", "left").select(
+        "doc_id", "text", F.when(copy, whole(F.lit(0))).otherwise(F.col("starts")).alias("starts"),
+        F.when(copy, whole(size)).otherwise(F.col("ends")).alias("ends"),
+    ).mapInArrow(summary, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
