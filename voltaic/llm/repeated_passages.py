@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from voltaic.llm.textarrays import mix, owner, slices
 
 LENGTH = 50
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 16
 SHARD_BYTES = 4 << 20
 LANE = 256
 
@@ -317,13 +317,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     others are repeats from end to end.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    unnamed = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("starts"), F.lit(None).cast("array<bigint>").alias("ends"))
+    docs = docs.where("doc_id is not null")  # all joins below then share one exchange of the texts
     first = docs.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("_first")).select("_first")
     docs = docs.join(first, F.col("doc_id") == F.col("_first"), "left")
     spans = repeated_passages(docs.where("_first is not null"))
     size = F.octet_length("text")
-    copy = F.col("_first").isNull() & F.col("doc_id").isNotNull() & (size >= LENGTH)
+    copy = F.col("_first").isNull() & (size >= LENGTH)
     whole = lambda at: F.array(at.cast("long"))
     return docs.join(spans, "doc_id", "left").select(
         "doc_id", "text", F.when(copy, whole(F.lit(0))).otherwise(F.col("starts")).alias("starts"),
         F.when(copy, whole(size)).otherwise(F.col("ends")).alias("ends"),
-    ).mapInArrow(summary, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    ).union(unnamed).mapInArrow(summary, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

@@ -26,7 +26,7 @@ WORD_BUCKETS = 1 << 14
 
 
 def features(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_tokens (words between white space) and a sparse vector of words and character shares.
+    """``docs`` with n_tokens (words between white space) and a sparse vector of words, character shares and repetition.
 
     A null text is an empty one.
     """
@@ -36,9 +36,10 @@ def features(docs: DataFrame) -> DataFrame:
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
     shown = docs.select(
         "*", F.size(F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")).cast("long").alias("n_tokens"),
-        share(r"[#*$%&|<>!]").alias("_symbols"), share("[A-Z]").alias("_upper"), words.alias("_words"))
+        share(r"[#*$%&|<>!]").alias("_symbols"), share("[A-Z]").alias("_upper"), words.alias("_words")).withColumn(
+        "_repeats", 1 - F.size(F.array_distinct("_words")) / F.greatest(F.size("_words"), F.lit(1)))
     counted = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="_words", outputCol="_hashed").transform(shown)
-    return VectorAssembler(inputCols=["_symbols", "_upper", "_hashed"], outputCol="_features").transform(counted).drop("_words", "_hashed", "_symbols", "_upper")
+    return VectorAssembler(inputCols=["_symbols", "_upper", "_repeats", "_hashed"], outputCol="_features").transform(counted).drop("_words", "_hashed", "_symbols", "_upper", "_repeats")
 
 
 def domain_posteriors(spark: SparkSession, docs: DataFrame, labelled: DataFrame, domains: list[str], max_labelled: int = 10_000) -> DataFrame:
@@ -58,7 +59,7 @@ def domain_posteriors(spark: SparkSession, docs: DataFrame, labelled: DataFrame,
     if len(classes) < 2:
         certain = F.array(*[F.lit(1.0 if classes == [k] else 0.0 if classes else 1 / len(domains)) for k in range(len(domains))])
         return features(docs.select("doc_id", "text")).select("doc_id", "n_tokens", certain.alias("posterior"))
-    model = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_p", family="multinomial", regParam=1e-3, maxIter=30).fit(seen)
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_p", family="multinomial", regParam=0.003, elasticNetParam=1.0, maxIter=30).fit(seen)
     scored = model.transform(features(docs.select("doc_id", "text")))
     p = vector_to_array("_p")
     known_classes = model.numClasses
