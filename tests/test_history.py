@@ -66,7 +66,7 @@ def test_upsert_matches_brute_force_and_replay_is_harmless(spark):
     assert sum(1 for r in got if r[0] is None) == sum(1 for r in rows if r[0] is None)
 
 
-def test_keyed_table_skips_a_replayed_batch(spark):
+def test_keyed_table_reopens_as_it_was_left(spark):
     base = new_run_dir(spark, "test_keyed")
     schema = "sale_id long, batch_id long, " + ", ".join(f"{c} string" for c in SALES_TEXT_COLUMNS) + \
         ", landed_at timestamp"
@@ -79,10 +79,10 @@ def test_keyed_table_skips_a_replayed_batch(spark):
     )
     t = KeyedSalesTable(spark, base, rows_per_file=1)
     t.load(feed)
-    t.merge(batch, 5)
+    t.merge(batch, ["batch 5"])
     once = sorted(r["date"] for r in t.current.collect())
     reopened = KeyedSalesTable.open(spark, base, rows_per_file=1)
-    reopened.merge(batch, 5)
+    assert reopened.applied == {"batch 5"}
     assert sorted(r["date"] for r in reopened.current.collect()) == once == ["y", "z"]
 
 
@@ -196,25 +196,15 @@ def test_history_jobs_keep_one_row_per_key_and_start(spark, sf_mid, job):
     assert df.groupBy("model_id", "valid_from").count().where("count > 1").count() == 0
 
 
-def test_csv_feed_round_trip_cleans_like_parquet(spark, sf_small, tmp_path):
-    from voltaic.operators import silver
-    from voltaic.sources.feeds import SALES_FEED_SCHEMA, read_csv_as_text, read_landing, read_table
-    from voltaic.sources.storage import write_csv
-
-    feed = read_table(spark, sf_small, "ev_sales_feed")
-    market = read_table(spark, sf_small, "market_metrics")
-    # The header of the written file is padded, as landing files sometimes are.
-    padded = feed.toDF(*[f" {c} " if c == "state" else c for c in feed.columns])
-    path = str(tmp_path / "feed.csv")
-    write_csv(padded.withColumn("landed_at", F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")), path)
-    back = read_csv_as_text(spark, path, SALES_FEED_SCHEMA)
-    assert back.columns == [f.name for f in SALES_FEED_SCHEMA.fields]
-
-    def rows(df):
-        return sorted(map(tuple, silver.clean_sales(df, market).drop("landed_at").collect()), key=repr)
-
-    assert back.count() == feed.count()
-    # CSV keeps no difference between NULL and empty text; compare on rows without empty strings.
-    assert len(rows(back)) == len(rows(feed))
-    landed = read_landing(spark, path, SALES_FEED_SCHEMA)
-    assert "_ingest_timestamp" in landed.columns and landed.count() == feed.count()
+def test_landed_csv_keeps_text_and_knows_missing_values(spark, tmp_path):
+    """The lines are made up for the test."""
+    from voltaic.sources.feeds import S, L, TS, _schema, read_landing
+
+    path = tmp_path / "landed.csv"
+    path.write_text(' id ,  name,at\n1, NA ,2024-01-02T03:04:05Z\n2,NA,\n3,"a, ""b""\nc",#N/A N/A\nx,None,2024\n')
+    schema = _schema(("name", S), ("id", L), ("at", TS))
+    rows = read_landing(spark, str(path), schema, T0).collect()
+    assert [(r["id"], r["name"]) for r in rows] == [(1, " NA "), (2, None), (3, 'a, "b"\nc'), (None, None)]
+    assert rows[0]["at"] == dt.datetime(2024, 1, 2, 3, 4, 5) and rows[2]["at"] is None and rows[0]["_ingest_timestamp"] == T0
+    with pytest.raises(ValueError, match="lacks the columns state"):
+        read_landing(spark, str(path), _schema(("state", S), ("id", L)))

@@ -109,6 +109,15 @@ def test_segments_are_a_kmeans_fixed_point(spark):
     assert all(names[s] == ml.SEGMENT_NAMES[s] for s in names)
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 3])
+def test_few_states_are_segments_of_their_own(spark, n):
+    rows = [("A", 5.0, 0.1), ("B", 5.0, 0.1), ("C", 1.0, None)][:n]
+    prof = spark.createDataFrame([(*r, 1.0, 1.0, 1.0, 1.0) for r in rows], "state string, sales_amount double, "
+        "ev_penetration_rate double, gdp_per_capita double, total_stations double, ev_density double, price_avg double")
+    got = {r["state"]: r["segment"] for r in ml.state_segments(prof).collect()}
+    assert got == {0: {}, 1: {"A": 0}, 2: {"A": 0, "B": 1}, 3: {"C": 0, "A": 1, "B": 2}}[n]
+
+
 def test_boosted_model_beats_the_mean(spark, sf_mid):
     r = models.boosted_sales_model(spark, sf_mid).first()
     assert r["n_train"] > 0 and r["n_test"] > 0

@@ -193,14 +193,16 @@ def state_report(state_perf: DataFrame) -> DataFrame:
 
 
 
-def top_names(df: DataFrame, name: str, metric: str, k: int, ascending: bool = False) -> DataFrame:
-    """One row: the ``k`` names with the largest (or smallest) non-NULL metric, in order.
+def top_names(df: DataFrame, name: str, metric: str, k: int | None, ascending: bool = False) -> DataFrame:
+    """One row: the ``k`` names (None: all) with the largest (or smallest) non-NULL metric, in order.
 
     Works on one row per name (states, makers); ties go to the smaller name.
     """
     order = F.col(metric).asc() if ascending else F.col(metric).desc()
     w = Window.orderBy(order, F.col(name).asc())
-    ranked = df.where(F.col(metric).isNotNull()).withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
+    ranked = df.where(F.col(metric).isNotNull()).withColumn("_pos", F.row_number().over(w))
+    if k is not None:
+        ranked = ranked.where(F.col("_pos") <= k)
     agg = ranked.agg(F.array_sort(F.collect_list(F.struct("_pos", F.col(name).alias("_n")))).alias("_s"))
     return agg.select(F.transform(F.coalesce(F.col("_s"), F.array()), lambda x: x["_n"]).alias("names"))
 
@@ -225,7 +227,7 @@ def strategy_report(overview: DataFrame, state_perf: DataFrame, segments: DataFr
     ).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("price_position", "n")))).alias("price_positions"))
     part_competition = titles.crossJoin(positions).select(F.struct("leaders", "price_positions").alias("competition"))
     part_pricing = pricing.select(F.struct(*pricing.columns).alias("pricing"))
-    under = top_names(underserved, "state", "stations_per_1000_ev", 1_000_000, ascending=True).withColumnRenamed(
+    under = top_names(underserved, "state", "stations_per_1000_ev", None, ascending=True).withColumnRenamed(
         "names", "underserved_states"
     )
     part_infra = incentive.crossJoin(under).select(

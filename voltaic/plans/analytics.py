@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import gold, kpi, quality, reports, studies, trends
 from voltaic.plans.context import Lakehouse
 from voltaic.sources.feeds import EXPECTED_SALES_COLUMNS
-from voltaic.sources.storage import CSV_TEXT_OPTIONS, checkpoint_root, new_run_dir, write_csv, write_json
+from voltaic.sources.storage import CSV_TEXT_OPTIONS, checkpoint_root, materialize, new_run_dir, write_csv, write_json
 
 # ------------------------------------------------------------------- KPIs
 
@@ -56,7 +56,7 @@ def scenario_projection(spark: SparkSession, data_dir: str, multipliers: Sequenc
 
 def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold alerts on the KPIs, appended to the alert log as unread."""
-    alerts = kpi.kpi_alerts(kpi.market_kpis(Lakehouse(spark, data_dir).master))
+    alerts = materialize(kpi.kpi_alerts(kpi.market_kpis(Lakehouse(spark, data_dir).master)), spark, "alerts")
     log_path = f"{checkpoint_root(spark)}/voltaic/alert_log"
     alerts.withColumn("raised_at", F.current_timestamp()).write.mode("append").parquet(log_path)
     return alerts

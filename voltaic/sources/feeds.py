@@ -7,7 +7,10 @@ jobs decide what is a number or a date.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, D, TS, DT = T.StringType(), T.LongType(), T.DoubleType(), T.TimestampType(), T.DateType()
@@ -80,99 +83,54 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = FEED_SCHEMAS.get(name)
     if schema is None:
         return df
-    present = set(df.columns)
-    from pyspark.sql import functions as F
-
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
-def spread(df: DataFrame, by: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Redistribute a table that arrives in fewer splits than there are cores.
-
-    A small Parquet file with one row group is read by one task, which
-    would then run every row-level step of the job alone.  Large inputs
-    are already split by the scan and pass through untouched; only
-    tables with fewer input partitions than ``min_partitions`` (default:
-    the session's parallelism) are hash-partitioned, on ``by`` (default:
-    every column), which is deterministic under task retries and needs
-    no sort.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's own splits
-        return df
-    if splits < target:
-        return df.repartition(target, *[df[c] for c in (by or df.columns)])
-    return df
+    require_columns(df, schema, name)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a Parquet table exactly as stored (all columns, own types)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def require_columns(df: DataFrame, schema: T.StructType, name: str) -> None:
+    """Fail if a declared column is missing; NULLs in its place would give wrong figures."""
+    if missing := [c for c in schema.names if c not in df.columns]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
 
 
-def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV with quoted commas; short rows are padded with NULL."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+def spread(df: DataFrame, by: list[str]) -> DataFrame:
+    """Distribute a table by key, so that one large file is not one task's work.
+
+    Grouping by these columns and others, as in removing repeated rows,
+    needs no further shuffle.
+    """
+    return df.repartition(*by)
 
 
-def trim_headers(df: DataFrame) -> DataFrame:
-    """Strip surrounding whitespace from column names."""
-    return df.toDF(*[c.strip() for c in df.columns])
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a Parquet table exactly as stored (all columns, own types)."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "-NaN", "#N/A", "n/a", "<NA>"]
+#: Fields of a CSV feed that mean "no value".
+NULL_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+               "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
 
-def read_csv_as_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV matched to ``schema`` by (trimmed) header name.
+def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV matched to ``schema`` by header name, white space around it aside.
 
-    Every field is read as text first; columns missing from the file
-    are NULL and extra columns pass through after the declared ones.
-    Typed columns are cast from text with ``try_cast``, so a bad value
-    becomes NULL instead of failing the read.
+    Fields keep their exact text, quoted line breaks included, but for
+    those in NULL_TOKENS, which are NULL.  A value that does not fit its
+    declared type is NULL; a missing column is an error.
     """
-    from pyspark.sql import functions as F
-
-    raw = trim_headers(
-        spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    present = set(raw.columns)
-    declared = [f.name for f in schema.fields]
-    cols = [
-        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c not in declared])
-
-
-def read_landing(spark: SparkSession, path: str, schema: T.StructType, now=None) -> DataFrame:
-    """A landed batch: CSV read as text, anything else as Parquet; stamped on arrival."""
-    from pyspark.sql import functions as F
-
-    if path.lower().endswith(".csv"):
-        df = read_csv_as_text(spark, path, schema)
-    else:
-        df = spark.read.schema(schema).parquet(path)
-    stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    return df.withColumn("_ingest_timestamp", stamp)
+    options = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": "", "nullValue": ""}
+    raw = spark.read.options(**options).csv(path)
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    require_columns(raw, schema, path)
+    text = lambda c: F.when(~F.col(c).isin(NULL_TOKENS), F.col(c))
+    return raw.select(*[text(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_landing(spark: SparkSession, path: str, schema: T.StructType, now: _dt.datetime | None = None) -> DataFrame:
+    """A landed delivery, CSV or Parquet, with the time of reading in _ingest_timestamp."""
+    landed = read_csv_feed(spark, path, schema) if path.lower().rstrip("/").endswith(".csv") else spark.read.schema(schema).parquet(path)
+    return landed.withColumn("_ingest_timestamp", F.current_timestamp() if now is None else F.lit(now).cast("timestamp"))
 
 
 def read_json_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

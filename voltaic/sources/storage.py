@@ -15,7 +15,8 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -88,27 +89,22 @@ def rewrite_compacted(df: DataFrame, target: str, rows_per_file: int) -> str | N
 
     ``df`` should be a scan of a written table, so that row positions are
     stable if a task is retried.  Each row gets its global position from
-    per-partition counts (one small row per input partition reaches the
-    driver); position // rows_per_file names its file.  Rows are then
+    per-partition counts, kept as a small table with one row per input
+    partition; position // rows_per_file names its file.  Rows are then
     shuffled so that each output partition holds whole file groups, and
     ``maxRecordsPerFile`` keeps every file at or under the cap.  A failure
     only warns and returns None, so the caller keeps using its source.
     """
-    from pyspark.sql import functions as F
-
     try:
         cap = max(1, int(rows_per_file))
         ided = df.withColumn("_pid", F.spark_partition_id()).withColumn(
             "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         )
-        counts = {r["_pid"]: r["n"] for r in ided.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-        offsets, acc = [], 0
-        for pid in range(max(counts, default=-1) + 1):
-            offsets.append(acc)
-            acc += counts.get(pid, 0)
-        files = max(1, -(-acc // cap))
-        offset_of = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("_pid") + 1)
-        placed = ided.withColumn("_file", F.floor((offset_of + F.col("_pos")) / F.lit(cap)))
+        counts = ided.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+        before = F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")
+        files = max(1, -(-df.count() // cap))
+        placed = ided.join(F.broadcast(counts.select("_pid", before.alias("_before"))), "_pid")
+        placed = placed.withColumn("_file", F.floor((F.col("_before") + F.col("_pos")) / F.lit(cap))).select(*df.columns, "_pid", "_pos", "_file")
         (
             placed.repartition(files, "_file")
             .drop("_pid", "_pos", "_file")
