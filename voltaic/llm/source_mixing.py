@@ -112,7 +112,13 @@ def mixing_rates(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targ
 
 
 def mix(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """``docs`` with the column mixing_rate; documents with rate zero go."""
-    found = mixing_rates(spark, docs, labelled, targets).groupBy(F.col("doc_id").alias("_id")).agg(F.max("rate").alias("mixing_rate"))
+    """``docs`` with the column mixing_rate.
+
+    Documents with rate zero go, unless they more likely than not belong
+    to the domain with the largest target: those stay, with rate zero.
+    """
+    wanted = F.col("posterior")[list(targets.values()).index(max(targets.values()))]
+    found = mixing_rates(spark, docs, labelled, targets).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max("rate").alias("mixing_rate"), F.max(wanted).alias("_wanted"))
     joined = docs.drop("mixing_rate").join(found, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.where("mixing_rate > 0").drop("_id")
+    return joined.where("mixing_rate > 0 or _wanted >= 0.5").drop("_id", "_wanted")
