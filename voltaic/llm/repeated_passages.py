@@ -65,7 +65,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids = batch.column(0).cast(pa.int64()).to_numpy(zero_copy_only=False)
         for a, _, data, offsets in slices(batch.column(1)):
             anchor, first, _ = anchored_runs(data, offsets)
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids[a + owner(offsets, first)])], ["anchor", "doc_id"])
@@ -92,7 +92,7 @@ def shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(anchor, doc_id, first, piece): the text under each shared anchor of a document."""
     for batch in batches:
-        ids, wanted = batch.column(0), batch.column(2)
+        ids, wanted = batch.column(0).cast(pa.int64()), batch.column(2)
         for a, b, data, offsets in slices(batch.column(1)):
             anchor, first, stop = anchored_runs(data, offsets)
             doc = owner(offsets, first)
@@ -292,7 +292,7 @@ def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = b
             out.append((len(data), sum(b - a for a, b in gone), len(gone), digest.hexdigest()))
         columns = [pa.array(x) for x in zip(*out)] if out else [pa.array([], t) for t in (*[pa.int64()] * 3, pa.string())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -316,9 +316,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Of equal texts only that of the smallest doc_id is searched; the
     others are repeats from end to end.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select("doc_id", "text")  # renamed or computed columns would keep the joins from sharing an exchange
     unnamed = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("starts"), F.lit(None).cast("array<bigint>").alias("ends"))
-    docs = docs.where("doc_id is not null")  # all joins below then share one exchange of the texts
+    docs = docs.where("doc_id is not null")
     first = docs.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("_first")).select("_first")
     docs = docs.join(first, F.col("doc_id") == F.col("_first"), "left")
     spans = repeated_passages(docs.where("_first is not null"))
