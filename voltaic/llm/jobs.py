@@ -40,8 +40,10 @@ def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each document that repeat an earlier line, up to two edits."""
     docs = table(spark, data_dir, "documents")
     found = line_dedup.repeated_lines(spark, docs).withColumnRenamed("doc_id", "_id")
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long").alias("n_lines"),
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long")
+    counts = docs.select("doc_id", n_lines.alias("n_lines"))  # the join then moves no text
+    return counts.join(found, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", "n_lines",
         F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
 
