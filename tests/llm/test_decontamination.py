@@ -51,3 +51,13 @@ def test_empty_tables(spark):
     docs, tests = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string"), spark.createDataFrame([], "item_id bigint, text string")
     assert d.find_items(spark, docs, tests).first().spans == []
     assert d.find_items(spark, docs.limit(0), tests).count() == 0
+
+
+def test_texts_under_one_id_or_none_are_cut_by_their_own_passages(spark):
+    item = "one two three four five six seven eight nine ten"
+    rest = " ".join(f"w{i}" for i in range(20))
+    texts = [(1, f"{rest} {item}"), (1, f"{item} {rest}"), (1, "short"), (None, f"{rest} {item}"), (None, None), (2, f"{rest} {item}"), (2, f"{rest} {item}")]
+    docs, tests = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = [tuple(r) for r in d.remove_items(spark, docs, tests).collect()]
+    want = [(1, f"{rest} "), (1, f" {rest}"), (1, "short"), (None, f"{rest} "), (None, None), (2, f"{rest} "), (2, f"{rest} ")]
+    assert sorted(found, key=str) == sorted(want, key=str)

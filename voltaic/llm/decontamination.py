@@ -149,14 +149,15 @@ SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
 def find_items(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """(doc_id, n_words, spans, items) of each document.
+    """(doc_id, text_hash, n_words, spans, items) of each document.
 
     ``spans`` are runs of words (end exclusive) taken from test items and
     ``items`` the ids of those items, in order.  Documents without words,
-    null texts included, have none.  Repeated doc_ids give one row if the
-    items need more than one block, since rows are then joined by id.
+    null texts included, have none.  Rows repeated whole give one row if
+    the items need more than one block, since what the blocks find is then
+    brought together by doc_id and text_hash.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text"))
     parts = []
     for automaton in item_blocks(items, window, block_words):
         shared = spark.sparkContext.broadcast(automaton)
@@ -172,17 +173,17 @@ def find_items(spark: SparkSession, docs: DataFrame, items: DataFrame, window: i
                     spans.append([{"start": a, "end": b} for a, b in found])
                     names.append(sorted(items))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array(n_words, pa.int64()),
+                    batch.column(0), batch.column(2), pa.array(n_words, pa.int64()),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(names, pa.list_(pa.string())),
-                ], ["doc_id", "n_words", "spans", "items"])
+                ], ["doc_id", "text_hash", "n_words", "spans", "items"])
 
-        parts.append(docs.mapInArrow(run, f"doc_id bigint, n_words bigint, spans {SPANS}, items array<string>"))
+        parts.append(docs.mapInArrow(run, f"doc_id bigint, text_hash bigint, n_words bigint, spans {SPANS}, items array<string>"))
     if len(parts) == 1:
         return parts[0]
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part)
-    return found.groupBy("doc_id").agg(
+    return found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
@@ -212,12 +213,13 @@ def remove_items(spark: SparkSession, docs: DataFrame, items: DataFrame, window:
 
     Passages of ``window`` or more words are cut out of the text; a
     document goes as a whole if more than ``max_share`` of its words lie
-    in them.  Other columns stay as they are.
+    in them.  Other columns stay as they are.  Rows without a doc_id and
+    different texts under one doc_id are each cut by their own passages.
     """
     found = find_items(spark, docs, items, window).where("size(spans) > 0")
-    found = found.groupBy("doc_id").agg(F.max("n_words").alias("_n"), F.max("spans").alias("_spans")).withColumnRenamed("doc_id", "_id")
+    found = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max("n_words").alias("_n"), F.max("spans").alias("_spans"))
     found = materialize(found, spark, "passages")
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left").where(
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").where(
         F.col("_spans").isNull() | (hit_words(F.col("_spans")) <= max_share * F.col("_n")))
 
     @F.udf("string", useArrow=True)
