@@ -42,3 +42,10 @@ def test_schema_faults():
 
 def test_empty_tables(spark):
     assert link_calls(spark, spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).count() == 0
+
+
+def test_arguments_that_are_no_plain_json(spark):
+    odd = ["NaN", '{"x":1e999}', '{"x":"\\ud800"}', "[" * 3000 + "]" * 3000, '{"x":1} {', ""]
+    calls = [(1, i, f"c{i}", "f", text, "s") for i, text in enumerate(odd)]
+    rows = link_calls(spark, spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect()
+    assert [r.status for r in rows] == ["bad_json"] * len(odd)

@@ -20,8 +20,8 @@ TYPES: dict[str, tuple[type, ...]] = {
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and no optional white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no optional white space.  Infinite numbers and NaN have none: a ValueError."""
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def fault(value: Any, schema: dict, where: str = "arguments") -> str | None:
@@ -100,7 +100,9 @@ def link_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, schema
     is the first that applies of: bad_json, unknown_tool, bad_arguments,
     cyclic, missing_call (it uses a call that is not there), no_result
     and ok; ``problem`` says more.  Rows without conv_id or call_id are
-    left out; results without a call are too.
+    left out; results without a call are too.  Arguments nested too deep
+    to walk, with numbers beyond a double's range or with half a surrogate
+    pair are bad_json.
     """
     first = lambda df, *columns: df.where("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id").agg(
         F.min(F.struct("turn", *columns)).alias("v")).select("conv_id", "call_id", "v.*")
@@ -109,12 +111,12 @@ def link_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, schema
     def check(tool, arguments):
         try:
             value = json.loads(arguments or "")
-        except ValueError as e:
+            text, uses = canonical(value), used_calls(value)
+            text.encode()  # half a surrogate pair is no text
+            found = fault(value, schemas[tool]) if tool in schemas else f"no tool named {tool}"
+        except (ValueError, RecursionError) as e:
             return "bad_json", str(e), None, []
-        if tool not in schemas:
-            return "unknown_tool", f"no tool named {tool}", canonical(value), used_calls(value)
-        found = fault(value, schemas[tool])
-        return "bad_arguments" if found else None, found, canonical(value), used_calls(value)
+        return None if found is None else "bad_arguments" if tool in schemas else "unknown_tool", found, text, uses
 
     checked = materialize(first(calls, "tool", "arguments").select("conv_id", "call_id", "turn", "tool", check("tool", "arguments").alias("c")), spark, "calls")
     uses = checked.select("conv_id", "call_id", F.explode("c.uses").alias("used"))
