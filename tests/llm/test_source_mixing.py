@@ -21,6 +21,14 @@ def test_expected_tokens_meet_the_targets(spark):
     assert min(rates.values()) >= 0
     for k, t in enumerate(targets):
         assert abs(sum(n * p[k] * rates[i] for i, n, p in rows) / total - t) < 0.003
+    assert len(steps) <= 10
+
+
+def test_targets_out_of_reach_end_early(spark):
+    scored = spark.createDataFrame([(i, 10, [1.0, 0.0]) for i in range(9)], "doc_id bigint, n_tokens bigint, posterior array<double>")
+    steps = m.fit_rates(scored, [0.8, 0.2])
+    assert len(steps) == 1
+    assert abs(scored.select(m.rate(m.F.col("posterior"), steps)).first()[0] - 0.8) < 1e-6
 
 
 def test_held_out_documents_get_their_domain(spark, sf_mid):

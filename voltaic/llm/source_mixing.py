@@ -4,14 +4,15 @@ A classifier trained on labelled documents gives each document a
 probability for every domain.  Each document then gets a nonnegative
 rate, the number of times it should be read on average, such that the
 expected tokens of every domain meet its target.  The rates solve a
-least-squares problem by projected gradient steps; a step needs one sum
-per domain over the corpus and nothing else leaves the executors.
+least-squares problem by projected gradient steps; a step needs a few
+sums over the corpus and nothing else leaves the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -78,21 +79,31 @@ def rate(posterior: Column, steps: list[list[float]]) -> Column:
 def fit_rates(scored: DataFrame, targets: list[float], tolerance: float = 2e-3, max_steps: int = 40) -> list[list[float]]:
     """Gradient steps that bring each domain's expected tokens to its target share.
 
-    ``scored`` has n_tokens and posterior.  A step subtracts from each
-    document's rate the surplus of its domains, relative to the tokens
-    that can still give way; a rate never falls below zero.  Ends when no
-    domain is off by more than ``tolerance`` of all tokens, or after
-    ``max_steps`` steps if the targets can't be met.
+    ``scored`` has n_tokens and posterior.  A step lowers each document's
+    rate by the sum of its posteriors times one number per domain, chosen
+    such that all surplus would go if no rate fell below zero; rates that
+    would are set to zero.  The numbers solve a small system made of the
+    token sums by pairs of domains, so a few steps suffice, each one pass
+    over the corpus.  Ends when no domain is off by more than
+    ``tolerance`` of all tokens, when no step helps, which means that the
+    targets can't be met, or after ``max_steps`` steps.
     """
-    domains, steps = range(len(targets)), []
+    n, steps = len(targets), []
     total = scored.agg(F.sum("n_tokens")).first()[0]
+    p = [F.col("posterior")[k] for k in range(n)]
+    pairs = [(j, k) for j in range(n) for k in range(n)]
     while total and len(steps) <= max_steps:
-        now = scored.withColumn("rate", rate(F.col("posterior"), steps)).select("rate", *[(F.col("n_tokens") * F.col("posterior")[k]).alias(f"d{k}") for k in domains])
-        sums = now.agg(*[F.sum(F.col("rate") * F.col(f"d{k}")) for k in domains], *[F.sum(F.when(F.col("rate") > 0, F.col(f"d{k}"))) for k in domains]).first()
-        surplus = [sums[k] - targets[k] * total for k in domains]
-        if max(map(abs, surplus)) <= tolerance * total:
+        now = scored.withColumn("rate", rate(F.col("posterior"), steps))
+        sums = now.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * p[k]) for k in range(n)],
+                       *[F.sum(F.when(F.col("rate") > 0, F.col("n_tokens") * p[j] * p[k])) for j, k in pairs]).first()
+        surplus = np.array([sums[k] / total - targets[k] for k in range(n)])
+        if np.abs(surplus).max() <= tolerance:
             break
-        steps.append([surplus[k] / free if (free := sums[len(targets) + k] or 0.0) > 1e-9 * total else 0.0 for k in domains])
+        free = np.array([(x or 0.0) / total for x in sums[n:]]).reshape(n, n)
+        step = np.linalg.lstsq(free, surplus, rcond=1e-9)[0]
+        if np.abs(step).max() < 1e-9:
+            break
+        steps.append(step.tolist())
     return steps
 
 
