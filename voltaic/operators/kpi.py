@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltaic.functions.expressions import round_half_even
+from voltaic.functions.expressions import month_start, round_half_even
 
 MATURITY_THRESHOLD = 0.085
 MATURE_LABEL = "Leaders vs laggards widening"
@@ -79,6 +79,11 @@ def market_kpis(master: DataFrame) -> DataFrame:
         F.avg(F.when(state_at_l, F.try_divide("_pen_sum", "_pen_n"))).alias("_m"),
         F.sum(F.when(state_at_l, F.col("_st"))).alias("_stations"),
     ).where(F.col("_latest").isNotNull())
+    return agg.select(*_kpi_columns())
+
+
+def _kpi_columns() -> list[Column]:
+    """The KPI columns from a period's total_sales, total_revenue, _prev_units, _m and _stations."""
     yoy = F.when(
         F.col("_prev_units").isNull() | (F.col("_prev_units") <= 0), F.lit(0.0)
     ).otherwise((F.col("total_sales") - F.col("_prev_units")) / F.col("_prev_units") * F.lit(100.0))
@@ -88,7 +93,7 @@ def market_kpis(master: DataFrame) -> DataFrame:
             F.lit(250.0),
         )
     )
-    return agg.select(
+    return [
         F.col("total_sales").cast("double").alias("total_sales"),
         F.col("total_revenue").cast("double").alias("total_revenue"),
         round_half_even(yoy, 2).alias("yoy_growth"),
@@ -97,7 +102,26 @@ def market_kpis(master: DataFrame) -> DataFrame:
         F.when(F.col("_m") > F.lit(MATURITY_THRESHOLD), F.lit(MATURE_LABEL))
         .otherwise(F.lit(EARLY_LABEL))
         .alias("market_maturity"),
+    ]
+
+
+def kpis_by_month(master: DataFrame) -> DataFrame:
+    """The market KPIs of every calendar month with dated rows, one row per ``report_month``.
+
+    A month is compared with the latest month with rows that lies twelve
+    or more months before it.  The window runs over one row per month.
+    """
+    states = date_state_rollup(master.withColumn("date", month_start("date")))
+    named = F.col("state").isNotNull()
+    months = states.groupBy(F.col("date").alias("report_month")).agg(
+        F.sum("_units").alias("total_sales"),
+        F.sum("_revenue").alias("total_revenue"),
+        F.avg(F.when(named, F.try_divide("_pen_sum", "_pen_n"))).alias("_m"),
+        F.sum(F.when(named, F.col("_st"))).alias("_stations"),
     )
+    number = F.year("report_month") * 12 + F.month("report_month")
+    year_ago = Window.orderBy(number).rangeBetween(Window.unboundedPreceding, -12)
+    return months.withColumn("_prev_units", F.last("total_sales").over(year_ago)).select("report_month", *_kpi_columns())
 
 
 def benchmark_states(master: DataFrame) -> DataFrame:
@@ -135,8 +159,8 @@ def scenario_projection(master: DataFrame, multipliers: Sequence[float] = (1.2,)
     )
 
 
-def kpi_alerts(kpis: DataFrame, yoy_floor: float = 5.0, infra_floor: float = 2.0) -> DataFrame:
-    """CRITICAL when yoy_growth < 5, WARNING when infrastructure_score < 2."""
+def kpi_alerts(kpis: DataFrame, yoy_floor: float = 5.0, infra_floor: float = 2.0, keep: Sequence[str] = ()) -> DataFrame:
+    """CRITICAL when yoy_growth < 5, WARNING when infrastructure_score < 2; ``keep`` names columns to carry along."""
     candidates = F.array(
         F.struct(
             F.lit("CRITICAL").alias("level"),
@@ -157,8 +181,8 @@ def kpi_alerts(kpis: DataFrame, yoy_floor: float = 5.0, infra_floor: float = 2.0
         ),
     )
     return (
-        kpis.select(F.inline(F.filter(candidates, lambda a: F.coalesce(a["_fire"], F.lit(False)))))
-        .select("level", "metric", "value", "message", F.lit("UNREAD").alias("status"))
+        kpis.select(*keep, F.inline(F.filter(candidates, lambda a: F.coalesce(a["_fire"], F.lit(False)))))
+        .select(*keep, "level", "metric", "value", "message", F.lit("UNREAD").alias("status"))
     )
 
 

@@ -129,6 +129,18 @@ def quality_score(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def quality_by_group(df: DataFrame, key: str) -> DataFrame:
+    """Rows, NULL cells, repeated rows and quality score of each value of ``key``."""
+    grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_k"))
+    totals = grouped.select(key, "_k", _row_nulls(df).alias("_nulls")).groupBy(key).agg(
+        F.sum("_k").alias("total_rows"),
+        F.sum(F.col("_k") * F.col("_nulls")).alias("null_cells"),
+        F.sum(F.col("_k") - 1).alias("duplicate_rows"),
+    )
+    lost = F.col("null_cells") / (F.col("total_rows") * F.lit(float(len(df.columns)))) + F.col("duplicate_rows") / F.col("total_rows")
+    return totals.withColumn("quality_score", round_half_even(F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(100.0) * lost), 2))
+
+
 def quality_scores(tables: Mapping[str, DataFrame], threshold: float = 90.0) -> DataFrame:
     """One ``quality_score`` row per named table with a pass flag."""
     parts = [quality_score(df, name) for name, df in tables.items()]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.expressions import percent_text, round_half_even
@@ -91,6 +91,27 @@ def market_leaders(landscape: DataFrame, ranking: DataFrame) -> DataFrame:
     )
 
 
+def study_leaders(pricing: DataFrame, impact: DataFrame, opportunity: DataFrame, growth: DataFrame, gap: DataFrame) -> DataFrame:
+    """The best-value vehicle and the leading state of each study: title, name, value.
+
+    NULL values are skipped; ties go to the smallest name.
+    """
+    def best(df: DataFrame, title: str, metric: str, name: Column, ties: list[str]) -> DataFrame:
+        first = F.min_by(F.struct(name.alias("name"), F.col(metric).cast("double").alias("value")), F.struct(-F.col(metric), *ties))
+        return df.where(F.col(metric).isNotNull()).agg(first.alias("_b")).where("_b is not null").select(F.lit(title).alias("title"), "_b.*")
+
+    state = lambda df, title, metric: best(df, title, metric, F.col("state"), ["state"])
+    vehicle = F.concat_ws(" ", "manufacturer", "vehicle_type")
+    return (
+        best(pricing, "best_value", "value_score", vehicle, ["manufacturer", "vehicle_category", "vehicle_type"])
+        .union(state(impact, "best_infrastructure", "infrastructure_score"))
+        .union(state(impact, "most_efficient", "station_efficiency"))
+        .union(state(opportunity, "top_opportunity", "opportunity_score"))
+        .union(state(growth, "highest_growth", "growth_potential"))
+        .union(state(gap, "biggest_gap", "infrastructure_gap"))
+    )
+
+
 def state_scorecard(state_perf: DataFrame, infra: DataFrame, cagr: DataFrame) -> DataFrame:
     st = infra.select(F.col("state").alias("_i_state"), F.col("total_stations").alias("_st"))
     cg = cagr.select(F.col("state").alias("_c_state"), F.col("cagr").alias("_cagr"))

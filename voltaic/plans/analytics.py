@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.operators import gold, kpi, quality, reports, studies, trends
+from voltaic.operators import gold, kpi, network, quality, reports, studies, trends
 from voltaic.plans.context import Lakehouse
 from voltaic.sources.feeds import EXPECTED_SALES_COLUMNS
 from voltaic.sources.storage import CSV_TEXT_OPTIONS, checkpoint_root, materialize, new_run_dir, write_csv, write_json
@@ -62,9 +62,46 @@ def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts
 
 
-def unread_alerts(spark: SparkSession) -> DataFrame:
-    """Alerts in the log still marked unread."""
-    return spark.read.parquet(f"{checkpoint_root(spark)}/voltaic/alert_log").where(F.col("status") == "UNREAD")
+def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market KPIs of the whole latest report month."""
+    return kpi.kpis_by_month(Lakehouse(spark, data_dir).master).orderBy(F.desc("report_month")).limit(1)
+
+
+def unread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of every report month, replayed into a new alert log, that nobody has read."""
+    months = kpi.kpis_by_month(Lakehouse(spark, data_dir).master).withColumnRenamed("report_month", "month")
+    log_path = f"{new_run_dir(spark, 'alert_log')}/alerts"
+    kpi.kpi_alerts(months, keep=["month"]).write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path).where(F.col("status") == "UNREAD")
+
+
+def api_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of the KPI, benchmark and list endpoints, all from one stored master.
+
+    One row per endpoint, record and field; each endpoint is also written
+    as a JSON file.
+    """
+    m = materialize(Lakehouse(spark, data_dir).master, spark, "master")
+    field = lambda name, number=None, text=None: F.struct(
+        F.lit(name).alias("field"), (F.lit(None) if number is None else F.col(number)).cast("double").alias("number"),
+        (F.lit(None) if text is None else F.col(text)).cast("string").alias("text"))
+    kpis, benchmarks = kpi.market_kpis(m), kpi.benchmark_states(m)
+    fields = [field(c, text=c) if t == "string" else field(c, number=c) for c, t in kpis.dtypes]
+    names = lambda c: m.where(F.col(c).isNotNull()).select(F.col(c).alias("record")).distinct().select("record", F.inline(F.array(field("name", text="record"))))
+    answers = {
+        "kpis/market": kpis.select(F.lit("market").alias("record"), F.inline(F.array(*fields))),
+        "analytics/benchmarks": benchmarks.select(
+            F.col("state").alias("record"), F.inline(F.array(*[field(c, number=c) for c in ("ev_penetration_rate", "vs_national_avg")]))),
+        "states": names("state"),
+        "manufacturers": names("manufacturer"),
+    }
+    base = new_run_dir(spark, "api")
+    saved = None
+    for endpoint, answer in answers.items():
+        write_json(answer, f"{base}/{endpoint}")
+        read = spark.read.schema(answer.schema).json(f"{base}/{endpoint}").select(F.lit(endpoint).alias("endpoint"), "record", "field", "number", "text")
+        saved = read if saved is None else saved.union(read)
+    return saved
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +291,24 @@ def sales_drivers(spark: SparkSession, data_dir: str, threshold: float = 0.3) ->
     return studies.sales_drivers(studies.correlation_matrix(Lakehouse(spark, data_dir).features), threshold)
 
 
+def study_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-value vehicle and the leading state of each study, from features stored once."""
+    f = materialize(Lakehouse(spark, data_dir).features, spark, "features")
+    growth, gap = studies.growth_potential(f), studies.infrastructure_gap(f)
+    return reports.study_leaders(studies.pricing_analysis(f), studies.infrastructure_impact(f), studies.opportunity_score(growth, gap), growth, gap)
+
+
+def operator_network_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of each network operator in each state and their share of its network."""
+    return network.operator_share(Lakehouse(spark, data_dir).charging_raw)
+
+
+def charging_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each state's charging network keeps pace with the vehicles sold, month by month."""
+    lh = Lakehouse(spark, data_dir)
+    return network.charging_rollout(trends.monthly_state_growth(lh.master), lh.silver_charging)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -344,6 +399,11 @@ def quality_gate(spark: SparkSession, data_dir: str, threshold: float = 90.0) ->
     return quality.quality_scores({"ev_sales_feed": lh.feed_as_given, "master": lh.master}, threshold)
 
 
+def state_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of the raw sales feed per landing file."""
+    return quality.quality_by_group(Lakehouse(spark, data_dir).feed_as_given, "source_file")
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, NULL count and NULL percent of every raw feed column."""
     return quality.column_profile(Lakehouse(spark, data_dir).feed_as_given)
