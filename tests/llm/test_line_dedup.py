@@ -33,14 +33,15 @@ def test_bounded_distance_equals_the_full_table():
 
 
 def plain_removed(docs, most, least):
-    lines = sorted((i, k, x) for i, t in docs for k, x in enumerate((t or "").split("\n")) if len(x) >= least)
+    lines = sorted((i, k, x) for i, t in docs for k, x in enumerate((t or "").split("\n")) if x.strip())
+    linked = lambda a, b: a == b or min(len(a), len(b)) >= least and abs(len(a) - len(b)) <= most and edits(a, b) <= most
     root = list(range(len(lines)))
     for a in range(len(lines)):
         stack = [a] if root[a] == a else []
         while stack:
             x = stack.pop()
             for y in range(len(lines)):
-                if root[y] > a and abs(len(lines[x][2]) - len(lines[y][2])) <= most and edits(lines[x][2], lines[y][2]) <= most:
+                if root[y] > a and linked(lines[x][2], lines[y][2]):
                     root[y] = a
                     stack.append(y)
     out = {}
@@ -65,5 +66,11 @@ def test_removed_lines_equal_all_pairs(spark):
         assert kept.get(i, "gone") == (rest if i not in want or rest.strip() else "gone")
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    docs = [(1, "Share this\n \nold"), (2, "new\nShare this\n "), (3, "Share thus\nold\nold")]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    assert {r.doc_id: r.removed for r in d.repeated_lines(spark, table).collect()} == {2: [1], 3: [1, 2]}
+
+
 def test_empty_table(spark):
     assert d.repeated_lines(spark, spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

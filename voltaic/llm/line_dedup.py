@@ -24,8 +24,10 @@ from voltaic.llm.textarrays import RollingHash, mix, runs, slices
 from voltaic.sources.storage import materialize
 
 MAX_EDITS = 2
-#: Shorter lines are common by chance, and a few edits change their meaning.
+#: A few edits change the meaning of shorter lines, so only equal ones count as repeats.
 MIN_CHARS = 40
+#: A character that is no space.
+WORD = r"[^ \t-\r]"
 PAIRS_AT_ONCE = 1 << 20
 #: Lines a task remembers so as to index a repeated one once.
 REMEMBERED = 1 << 19
@@ -163,10 +165,10 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(alive[-1] >> len(b) - len(a) + most & 1)
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, line_no from 0, text, line: its hash) of all lines long enough."""
+def lines_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no from 0, text, line: its hash) of all lines with a word."""
     return docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "text")).where(
-        F.char_length("text") >= min_chars).withColumn("line", F.xxhash64("text"))
+        F.col("text").rlike(WORD)).withColumn("line", F.xxhash64("text"))
 
 
 def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -175,7 +177,7 @@ def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS
     pairs = rows.repartition("key").sortWithinPartitions("key", "line").mapInArrow(candidates(max_edits), "a bigint, b bigint")
     pairs = materialize(pairs.distinct(), spark, "line_pairs")
     asked = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = materialize(lines_of(docs, min_chars).join(broadcast_if_small(asked), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
+    texts = materialize(lines_of(docs).join(broadcast_if_small(asked), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
 
     @F.udf("boolean", useArrow=True)
     def close(a, b):
@@ -190,11 +192,11 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_ED
 
     Equal lines and lines linked by a chain of small edits make a class;
     its first line by (doc_id, line number) stays, the others are listed.
-    Lines of under ``min_chars`` characters, nulls and empty texts take no
-    part.
+    Lines of under ``min_chars`` characters are linked to equal ones only.
+    Lines without a word, nulls and empty texts take no part.
     """
     classes = connected_components(spark, close_lines(spark, docs, max_edits, min_chars)).toDF("line", "class")
-    places = lines_of(docs.where("doc_id is not null"), min_chars).select("line", "doc_id", "line_no")
+    places = lines_of(docs.where("doc_id is not null")).select("line", "doc_id", "line_no")
     first = places.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     first = first.join(classes, "line", "left").withColumn("class", F.coalesce("class", "line"))
     kept = first.groupBy("class").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
@@ -216,5 +218,5 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = M
         gone = set(removed)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
 
-    cut = joined.where("_removed is not null").withColumn("text", rest("text", "_removed")).where(F.col("text").rlike("[^ \\t-\\r]"))
+    cut = joined.where("_removed is not null").withColumn("text", rest("text", "_removed")).where(F.col("text").rlike(WORD))
     return joined.where("_removed is null").union(cut).select(*docs.columns)
