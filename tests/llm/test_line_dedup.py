@@ -72,5 +72,32 @@ def test_short_lines_repeat_only_if_equal(spark):
     assert {r.doc_id: r.removed for r in d.repeated_lines(spark, table).collect()} == {2: [1], 3: [1, 2]}
 
 
+def test_changed_words_in_long_lines_equal_all_pairs(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(rng.randint(5, 12)))
+    lines = []
+    for n in (8, 15, 16, 20, 31, 32, 33, 50, 63, 64, 66, 130):
+        base = [word() for _ in range(n)]
+        lines.append(base)
+        for k in range(1, 6):
+            new = list(base)
+            for _ in range(k):
+                at = rng.randrange(len(new))
+                new[at : at + rng.randint(0, 1)] = [word()] * rng.randint(0, 1)
+            lines.append(new)
+    texts = [" ".join(x) for x in lines]
+    found = {frozenset((r.text_a, r.text_b)) for r in named_pairs(spark, texts)}
+    want = {frozenset((texts[i], texts[j])) for i, a in enumerate(lines) for j, b in enumerate(lines[:i]) if texts[i] != texts[j] and (
+        d.within(texts[i], texts[j], 2) or edits(a, b) <= (min(len(a), len(b)) // 16).bit_length() > 0)}
+    assert found == want and len(want) >= 40
+
+
+def named_pairs(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    names = docs.selectExpr("xxhash64(text) as line", "text").distinct()
+    pairs = d.close_lines(spark, docs)
+    return pairs.join(names.toDF("a", "text_a"), "a").join(names.toDF("b", "text_b"), "b").collect()
+
+
 def test_empty_table(spark):
     assert d.repeated_lines(spark, spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

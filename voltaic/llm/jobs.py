@@ -37,7 +37,7 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each document that repeat an earlier line, up to two edits."""
+    """The lines of each document that repeat an earlier line, up to small changes."""
     docs = table(spark, data_dir, "documents")
     found = line_dedup.repeated_lines(spark, docs).withColumnRenamed("doc_id", "_id")
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long")

@@ -4,14 +4,16 @@ Two lines within ``max_edits`` edits share one of ``max_edits + 1``
 segments of the shorter line unchanged, shifted by a few characters at
 most.  Every line is indexed by its segments and probes the index with
 the few substrings that can match, for its own length and up to
-``max_edits`` less.  A banded bit-parallel edit distance checks the
+``max_edits`` less.  Longer lines are indexed in the same way by words,
+where a changed word is one edit however long it is, and the limit grows
+with the line.  A banded bit-parallel edit distance checks the
 candidates.  Linked lines make a class, of which the first line stays.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from voltaic.llm.graph import broadcast_if_small, connected_components
-from voltaic.llm.textarrays import RollingHash, mix, runs, slices
+from voltaic.llm.textarrays import IS_SPACE, SYMBOL_VALUE, RollingHash, mix, runs, slices
 from voltaic.sources.storage import materialize
 
 MAX_EDITS = 2
 #: A few edits change the meaning of shorter lines, so only equal ones count as repeats.
 MIN_CHARS = 40
+#: From so many words on one changed word makes no new line; each doubling allows one more.
+MIN_WORDS = 16
 #: A character that is no space.
 WORD = r"[^ \t-\r]"
 PAIRS_AT_ONCE = 1 << 20
@@ -40,26 +44,45 @@ def segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndar
     return i * short + longer_before, short + (i >= parts - extra)
 
 
-def index_rows(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_edits: int, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(line numbers, keys) of the index and the probes.  The lowest bit of a key is set for a probe."""
+def index_rows(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_edits: int, least: int, most: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(line numbers, keys) of the index and the probes.  The lowest bit of a key is set for a probe.
+
+    For pairs whose shorter line has ``least`` codes or more, up to ``most``.
+    """
     hashes, size, parts = RollingHash(mix(codes.astype(np.uint64) + np.uint64(1))), ends - starts, max_edits + 1
-    for less in range(parts):
+    some = np.flatnonzero((size >= least) & (size <= (size.max(initial=0) if most is None else most + max_edits)))
+    starts, size = starts[some], size[some]
+    for less in range(parts if len(some) else 0):
         length = size - less
+        fits = (length >= least) & (length <= (length.max() if most is None else most))
         for i in range(parts):
             at, wide = segment(length, i, parts)
             for shift in range(max(-i, less - max_edits + i), min(i, less + max_edits - i) + 1):
                 begin = at + shift
-                ok = np.flatnonzero((length >= min_chars) & (begin >= 0) & (begin + wide <= size))
+                ok = np.flatnonzero(fits & (begin >= 0) & (begin + wide <= size))
                 first = starts[ok] + begin[ok]
                 key = mix(hashes.of(first, first + wide[ok]) + mix((length[ok] * parts + i).astype(np.uint64)))
-                yield ok, key & ~np.uint64(1) | np.uint64(less != 0 or shift != 0)
+                yield some[ok], key & ~np.uint64(1) | np.uint64(less != 0 or shift != 0)
+
+
+def marks(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The parity of the count of each of 32 classes of codes; an edit changes two of them at most."""
+    parity = np.zeros(len(codes) + 1, np.uint32)
+    bit = np.uint32(1) << (mix(codes.astype(np.uint64)) & np.uint64(31)).astype(np.uint32)
+    np.bitwise_xor.accumulate(bit, out=parity[1:])
+    return (parity[ends] ^ parity[starts]).astype(np.int64)
+
+
+def word_edits(n_words: int) -> int:
+    """How many words may change in a line, by the words of the shorter one of the pair."""
+    return (n_words // MIN_WORDS).bit_length()
 
 
 def index_lines(max_edits: int, min_chars: int):
-    """A mapInArrow function from texts to (key, line, letters).
+    """A mapInArrow function from texts to (key, line, marks).
 
-    ``letters`` has the parity of the count of each of 32 classes of
-    characters; an edit changes two of them at most.
+    Above the 32 bits of ``marks`` stands the edit limit, which is the same
+    for all rows of a key.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,29 +106,35 @@ def index_lines(max_edits: int, min_chars: int):
                     known.clear()
                 if not new:
                     continue
-                starts, ends = char_at[a[new]], char_at[b[new]]
+                a, b = a[new], b[new]
                 name = np.array(names, np.uint64)[new].view(np.int64)
-                parity = np.zeros(len(codes) + 1, np.uint32)
-                bit = np.uint32(1) << (mix(codes.astype(np.uint64)) & np.uint64(31)).astype(np.uint32)
-                np.bitwise_xor.accumulate(bit, out=parity[1:])
-                letters = (parity[ends] ^ parity[starts]).view(np.int32)
-                found = list(index_rows(codes, starts, ends, max_edits, min_chars))
-                line, key = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(name[line]), pa.array(letters[line])], ["key", "line", "letters"])
+                starts, ends = char_at[a], char_at[b]
+                bands = [(codes, starts, ends, max_edits, min_chars, None)]
+                word, stop = runs(~IS_SPACE[data], offsets)
+                words = RollingHash(SYMBOL_VALUE[data]).of(word, stop)
+                starts, ends = np.searchsorted(word, a), np.searchsorted(word, b)
+                least = MIN_WORDS
+                while least <= (ends - starts).max():
+                    bands.append((words, starts, ends, word_edits(least), least, 2 * least - 1))
+                    least *= 2
+                for band in bands:
+                    found = marks(*band[:3]) | band[3] << 32
+                    for line, key in index_rows(*band):
+                        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(name[line]), pa.array(found[line])], ["key", "line", "marks"])
 
     return run
 
 
-def candidates(max_edits: int):
+def candidates():
     """A mapInArrow function over index rows sorted by (key, line): pairs that may be close.
 
     Two lines meet under a key if at least one of them is indexed by it.
-    Pairs whose letters differ too much never leave the task.
+    Pairs whose marks differ too much never leave the task.
     """
 
-    def pairs(key: np.ndarray, line: np.ndarray, letters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def pairs(key: np.ndarray, line: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
         fresh = np.concatenate(([True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])))
-        key, line, letters = key[fresh], line[fresh], letters[fresh]
+        key, line, marks = key[fresh], line[fresh], marks[fresh]
         group, probe = key >> 1, key & 1
         first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
         size = np.diff(np.append(first, len(key)))
@@ -119,17 +148,17 @@ def candidates(max_edits: int):
             many = partners[at:to]
             b = np.repeat(np.arange(at, to), many)
             a = np.repeat(np.repeat(first, size)[at:to], many) + np.arange(len(b)) - np.repeat(np.cumsum(many) - many, many)
-            near = (np.bitwise_count(letters[a] ^ letters[b]) <= 2 * max_edits) & (line[a] != line[b])
+            near = (np.bitwise_count(marks[a] ^ marks[b]) <= 2 * (marks[a] >> 32)) & (line[a] != line[b])
             a, b = line[a[near]], line[b[near]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             at = to
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, t) for t in (np.int64, np.int64, np.uint32)]
+        held = [np.zeros(0, np.int64)] * 3
         for batch in batches:
             if not len(batch):
                 continue
-            now = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint32)]
+            now = [c.to_numpy() for c in batch.columns]
             held = [np.concatenate(x) for x in zip(held, now)]
             cut = int(np.searchsorted(held[0], held[0][-1] & ~1))
             if cut:
@@ -141,15 +170,20 @@ def candidates(max_edits: int):
     return run
 
 
-def within(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` edits turn one text into the other.
+def within(a: Sequence, b: Sequence, most: int) -> bool:
+    """Whether at most ``most`` edits turn one text or list of words into the other.
 
     Bit d of ``alive[e]`` stands for the cell on diagonal d - most of the
-    edit table that e edits can reach; a step reads one character of a.
+    edit table that e edits can reach; a step reads one item of a.
     """
     if abs(len(a) - len(b)) > most:
         return False
-    places: dict[str, int] = defaultdict(int)
+    least = min(len(a), len(b))
+    same = next((i for i in range(least) if a[i] != b[i]), least)  # equal ends need no edits
+    a, b, least = a[same:], b[same:], least - same
+    same = next((i for i in range(least) if a[-1 - i] != b[-1 - i]), least)
+    a, b = a[: len(a) - same], b[: len(b) - same]
+    places: dict[object, int] = defaultdict(int)
     for i, c in enumerate(b):
         places[c] |= 1 << i + most
     band = (1 << 2 * most + 1) - 1
@@ -165,6 +199,13 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(alive[-1] >> len(b) - len(a) + most & 1)
 
 
+def alike(a: str, b: str, max_edits: int) -> bool:
+    """Whether two lines differ by ``max_edits`` characters, or by few words for their length."""
+    x, y = a.encode().split(), b.encode().split()
+    most = word_edits(min(len(x), len(y)))
+    return most > 0 and within(x, y, most) or within(a, b, max_edits)
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no from 0, text, line: its hash) of all lines with a word."""
     return docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "text")).where(
@@ -172,16 +213,16 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(a, b): hashes of different lines within ``max_edits`` edits of each other."""
-    rows = docs.select("text").mapInArrow(index_lines(max_edits, min_chars), "key bigint, line bigint, letters int")
-    pairs = rows.repartition("key").sortWithinPartitions("key", "line").mapInArrow(candidates(max_edits), "a bigint, b bigint")
+    """(a, b): hashes of different lines that are alike."""
+    rows = docs.select("text").mapInArrow(index_lines(max_edits, min_chars), "key bigint, line bigint, marks bigint")
+    pairs = rows.repartition("key").sortWithinPartitions("key", "line").mapInArrow(candidates(), "a bigint, b bigint")
     pairs = materialize(pairs.distinct(), spark, "line_pairs")
     asked = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     texts = materialize(lines_of(docs).join(broadcast_if_small(asked), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
 
     @F.udf("boolean", useArrow=True)
     def close(a, b):
-        return within(a, b, max_edits)
+        return alike(a, b, max_edits)
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.where(close("text_a", "text_b")).select("a", "b")
@@ -190,7 +231,7 @@ def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS
 def repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, removed: line numbers) of documents with lines seen before.
 
-    Equal lines and lines linked by a chain of small edits make a class;
+    Equal lines and lines linked by a chain of small changes make a class;
     its first line by (doc_id, line number) stays, the others are listed.
     Lines of under ``min_chars`` characters are linked to equal ones only.
     Lines without a word, nulls and empty texts take no part.
