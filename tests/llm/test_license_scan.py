@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from voltaic.llm import license_scan as s
 
 
@@ -19,5 +21,17 @@ def test_families_and_unknown_licences(spark):
     assert {i: sorted((r.paragraph_no, r.family) for r in rows if r.doc_id == i) for i in texts} == {i: want for i, (_, want) in texts.items()}
 
 
+def test_notices_wrapped_over_lines(spark):
+    notices = {family: max((n for f, n in s.NOTICES if f == family), key=len) for family in ("mit", "gpl", "bsd")}
+    docs, want = [], {}
+    for i, (family, notice) in enumerate(notices.items()):
+        for k, width in enumerate((30, 50, 78)):
+            wrapped = "\n".join("# " + x for x in textwrap.wrap(notice, width))
+            docs.append((10 * i + k, f"#!/bin/sh\n\n{wrapped}\n\nimport os\nmy fishing license"))
+            want[10 * i + k] = [(2, family), (2 + wrapped.count("\n") + 3, "unknown")]
+    rows = s.find_licenses(spark, spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {i: sorted((r.paragraph_no, r.family) for r in rows if r.doc_id == i) for i in want} == want
+
+
 def test_empty_table(spark):
     assert s.find_licenses(spark, spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
