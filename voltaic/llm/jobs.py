@@ -5,10 +5,12 @@ Each job takes (spark, data_dir) and works on every row of its tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import decontamination, license_scan, line_dedup, line_quality, private_data, repeated_passages, simhash, source_mixing
+from voltaic.llm import decontamination, license_scan, line_dedup, line_quality, private_data, repeated_passages, simhash, source_mixing, token_alignment
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +72,13 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence family of every paragraph that speaks of one."""
     return license_scan.find_licenses(spark, table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of each document by a byte-level and a sentence-piece tokenizer line up.
+
+    The vocabulary files lie in ``tokenizer_dir``, by default the folder
+    that TOKENIZER_DIR names.
+    """
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.token_links(spark, table(spark, data_dir, "documents"), *files)
