@@ -8,9 +8,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.frames import duck
 from voltaic.operators import forecast as fc
 from voltaic.operators import ml
 from voltaic.plans import models
+from voltaic.plans.context import Lakehouse
+from voltaic.sources.versions import TableVersions
 
 
 def planted_series(spark, months=60, key=None):
@@ -125,3 +128,21 @@ def test_boosted_model_beats_the_mean(spark, sf_mid):
     imp = models.feature_importance(spark, sf_mid).collect()
     assert sum(x["importance"] for x in imp) == pytest.approx(1.0, abs=1e-9)
     assert sorted(x["rank"] for x in imp) == [1, 2, 3, 4, 5]
+
+
+def test_batches_are_scored_with_the_saved_model(spark, sf_mid):
+    """The model is loaded, and its total lies near the mean sales of the rows' months."""
+    models.boosted_sales_model(spark, sf_mid)
+    saved = TableVersions.of_feeds(spark, sf_mid, "models").commits()
+    got = {r["batch_id"]: r for r in models.sales_model_monitor(spark, sf_mid).collect()}
+    assert TableVersions.of_feeds(spark, sf_mid, "models").commits() == saved
+    want = duck(sf_mid, "select batch_id, count(*) n from (select distinct * from sales_landing) group by 1")
+    assert {b: r["row_count"] for b, r in got.items()} == dict(zip(want["batch_id"], want["n"]))
+    for r in got.values():
+        assert abs(r["error_pct"] - abs(r["predicted_units"] - r["units"]) / abs(r["units"]) * 100) < 1e-9 and r["retrain"] == (r["error_pct"] > 12)
+    lh = Lakehouse(spark, sf_mid)
+    months = lh.master.groupBy(F.trunc("date", "month").alias("m")).agg(F.avg("sales_amount").alias("mean"))
+    rows = lh.landing.distinct().withColumn("m", F.trunc(F.to_date("date"), "month")).join(months, "m", "left")
+    overall = lh.master.agg(F.avg("sales_amount")).first()[0]
+    expected = rows.agg(F.sum(F.coalesce("mean", F.lit(overall)))).first()[0]
+    assert abs(sum(r["predicted_units"] for r in got.values()) / expected - 1) < 0.2

@@ -17,6 +17,8 @@ as separate rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +66,13 @@ def flag_known_state(df: DataFrame, market: DataFrame) -> DataFrame:
     ).drop("_known_state")
 
 
-def first_known_state_by_date(flagged: DataFrame) -> DataFrame:
+ARRIVAL = ("landed_at", "source_file", "line_no")
+
+
+def first_known_state_by_date(flagged: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """For each date text, the state of its first row with a known state.
 
-    "First" is by (landed_at, source_file, line_no).  One row per
+    "First" is by the columns of ``order``, NULL last.  One row per
     distinct date text; the partial aggregate keeps one candidate per
     date on each task, so a hot date costs no more than a cold one.
     """
@@ -75,14 +80,12 @@ def first_known_state_by_date(flagged: DataFrame) -> DataFrame:
         flagged.where(F.col("_known") & F.col("date").isNotNull())
         .groupBy(F.col("date").alias("_lookup_date"))
         .agg(
-            first_by_order(F.col("state"), F.col("landed_at"), F.col("source_file"), F.col("line_no")).alias(
-                "_lookup_state"
-            )
+            first_by_order(F.col("state"), *[F.struct(F.col(c).isNull(), F.col(c)) for c in order]).alias("_lookup_state")
         )
     )
 
 
-def repair_shifted_rows(feed: DataFrame, market: DataFrame) -> DataFrame:
+def repair_shifted_rows(feed: DataFrame, market: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Numeric battery/charging columns and shifted-row repair (steps 1-2).
 
     A row is shifted when its state is NULL or not a market state and its
@@ -107,7 +110,7 @@ def repair_shifted_rows(feed: DataFrame, market: DataFrame) -> DataFrame:
     flagged = flagged.withColumn(
         "_shifted", F.coalesce((~F.col("_known")) & F.col("manufacturer").isin(*FUEL_WORDS), F.lit(False))
     )
-    lookup = F.broadcast(first_known_state_by_date(flagged))
+    lookup = F.broadcast(first_known_state_by_date(flagged, order))
     joined = flagged.join(lookup, F.col("_shifted") & (F.col("date") == F.col("_lookup_date")), "left")
     sh = F.col("_shifted")
     return joined.select(
@@ -130,10 +133,14 @@ def repair_shifted_rows(feed: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(feed: DataFrame, market: DataFrame) -> DataFrame:
-    """The silver sales table from the raw feed and the market table."""
-    repaired = repair_shifted_rows(feed, market).withColumn("date", strict_date("date", "sales date"))
-    deduped = repaired.dropDuplicates()
+def clean_sales(feed: DataFrame, market: DataFrame, order: Sequence[str] = ARRIVAL, collapse: bool = True) -> DataFrame:
+    """The silver sales table from the raw feed and the market table.
+
+    ``order`` decides whose state a shifted row takes; with
+    ``collapse=False`` repeated rows stay.
+    """
+    repaired = repair_shifted_rows(feed, market, order).withColumn("date", strict_date("date", "sales date"))
+    deduped = repaired.dropDuplicates() if collapse else repaired
     return deduped.select(
         "sale_id",
         "date",

@@ -4,23 +4,50 @@ A ``Lakehouse`` is built per job from a data folder holding the raw
 feeds as ``<name>.parquet``.  Each property returns a lazy DataFrame,
 built once per job, so a job that needs master and the silver tables
 shares one plan for them.
+
+Jobs that refresh the silver tables and master store them as current
+versions.  Other jobs read those as long as the feeds' files are the ones
+they were built from, and build the tables from the feeds otherwise.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import gold, silver
 from voltaic.operators.features import analysis_features
-from voltaic.sources.feeds import read_raw, read_table, spread
+from voltaic.sources.feeds import read_raw, read_table, spread, table_path
+from voltaic.sources.versions import TableVersions, input_state
+
+MASTER_FEEDS = ["ev_sales_feed", "market_metrics", "charging_sites"]
 
 
 class Lakehouse:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """``stored=False`` builds every table from the feeds."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, stored: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.stored = stored
+
+    @cached_property
+    def versions(self) -> TableVersions:
+        return TableVersions.of_feeds(self.spark, self.data_dir, "lakehouse")
+
+    @cached_property
+    def source(self) -> str:
+        """The state of the files that master is built from."""
+        return input_state(self.spark, [table_path(self.data_dir, f) for f in MASTER_FEEDS])
+
+    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table if it is current, else the one ``build`` makes."""
+        found = None
+        if self.stored and any(name in r["tables"] for r in self.versions.commits()):
+            found = self.versions.current(name, self.source)
+        return build() if found is None else found
 
     # raw feeds, projected onto their declared schemas
     @cached_property
@@ -50,20 +77,20 @@ class Lakehouse:
     # silver
     @cached_property
     def silver_sales(self) -> DataFrame:
-        return silver.clean_sales(self.feed, self.market_raw)
+        return self._table("silver_sales", lambda: silver.clean_sales(self.feed, self.market_raw))
 
     @cached_property
     def silver_market(self) -> DataFrame:
-        return silver.clean_market(self.market_raw)
+        return self._table("silver_market", lambda: silver.clean_market(self.market_raw))
 
     @cached_property
     def silver_charging(self) -> DataFrame:
-        return silver.clean_charging(self.charging_raw)
+        return self._table("silver_charging", lambda: silver.clean_charging(self.charging_raw))
 
     # gold
     @cached_property
     def master(self) -> DataFrame:
-        return gold.master_table(self.silver_sales, self.silver_market, self.silver_charging)
+        return self._table("master", lambda: gold.master_table(self.silver_sales, self.silver_market, self.silver_charging))
 
     @cached_property
     def features(self) -> DataFrame:
