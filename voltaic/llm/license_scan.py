@@ -98,6 +98,8 @@ def runs_of_lines(docs: DataFrame) -> DataFrame:
     neighbours, up to the next empty line.  A notice of LONGEST words that
     has the line is inside one of the runs, however it is wrapped: the
     lines between a run's first and last have fewer words than that.
+    Neither array of ends is ever empty; explode_outer spares Spark the
+    test for it, which would count all words again for every run.
     ``text_no`` tells rows of ``docs`` apart.
     """
     texts = docs.where(F.col("text").rlike(MENTIONS)).select("doc_id", F.monotonically_increasing_id().alias("text_no"), F.split("text", "\n").alias("lines"))
@@ -109,7 +111,7 @@ def runs_of_lines(docs: DataFrame) -> DataFrame:
     inner = lambda a, b: F.aggregate(F.slice("sizes", a + 2, F.greatest(b - a - 1, F.lit(0))), F.lit(0), lambda s, x: s + x)
     starts = F.filter(F.sequence(F.lit(0), own), lambda a: inner(a, own) < LONGEST)
     ends = F.filter(F.sequence(own, F.size("near") - 1), lambda b: inner(own, b) < LONGEST)
-    spans = near.select("*", F.explode(starts).alias("a"), ends.alias("ends")).select("*", F.explode("ends").alias("b"))
+    spans = near.select("*", F.explode_outer(starts).alias("a"), ends.alias("ends")).select("*", F.explode_outer("ends").alias("b"))
     lines = F.slice("near", F.col("a") + 1, F.col("b") - F.col("a") + 1)
     spans = spans.where((inner(F.col("a"), F.col("b")) < LONGEST) & ~F.array_contains(lines, ""))
     return spans.select("doc_id", "text_no", "line_no", (F.col("base") + F.col("a")).alias("first"), (F.col("base") + F.col("b")).alias("last"), F.array_join(lines, " ").alias("paragraph"))
