@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import types as T
 
 from voltaic.operators import gold, kpi, quality, reports, silver, studies, trends
+from voltaic.operators.percentiles import exact_percentiles
 from voltaic.sources.feeds import MARKET_SCHEMA, SALES_FEED_SCHEMA
 
 MASTER_TYPES = {
@@ -292,8 +294,6 @@ def test_zscores_use_population_deviation(spark):
 
 
 def test_correlation_matrix_against_numpy(spark):
-    import numpy as np
-
     xs = [1.0, 2.0, 3.0, 4.0, 5.0, None]
     ys = [2.0, 1.0, 4.0, 3.0, 6.0, 7.0]
     cs = [3.0, 3.0, 3.0, 3.0, 3.0, 3.0]
@@ -313,3 +313,27 @@ def test_category_rollup(spark):
     got = {(r["level"], r["name"]): (r["sales_amount"], r["mean_group_price"]) for r in studies.category_rollup(prof).collect()}
     assert got == {("category", "2W"): (15.0, None), ("category", "4W"): (1.0, None),
                    ("type", "scooter"): (None, 250.0), ("type", "moped"): (None, 50.0)}
+
+
+def test_exact_percentiles_of_hot_and_sparse_values(spark):
+    rng = np.random.default_rng(4)
+    groups = {"many": rng.normal(size=3000), "hot": np.where(rng.random(999) < 0.6, 7.0, rng.normal(size=999)), "one": np.array([3.0]), "two": np.array([1.0, 2.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("many", None), ("none", None)]
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 1.0]
+    got = {r["g"]: r["q"] for r in exact_percentiles(spark.createDataFrame(rows, "g string, value double").repartition(7), "g", probs).collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        assert np.allclose(got[g], np.quantile(values, probs), rtol=1e-12, atol=1e-12), g
+
+
+def test_correlations_with_gaps_and_far_from_zero(spark):
+    rng = np.random.default_rng(5)
+    x = 1e9 + rng.normal(size=(500, 3))
+    x[:, 1] += 0.5 * x[:, 0] - 5e8
+    there = rng.random((500, 3)) < 0.7
+    there[:, 2] &= ~there[:, 0] | (np.arange(500) == 3)  # at most one row with both
+    rows = [tuple(float(v) if t else None for v, t in zip(r, m)) for r, m in zip(x, there)]
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in studies.correlation_matrix(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    both = there[:, 0] & there[:, 1]
+    assert abs(got["a", "b"] - np.corrcoef(x[both, 0], x[both, 1])[0, 1]) < 1e-6 and got["a", "b"] == got["b", "a"]
+    assert got["a", "c"] is None and got["a", "a"] == 1.0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltaic.functions.expressions import round_half_even
+from voltaic.operators.percentiles import exact_percentiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -52,16 +53,16 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def numeric_profile(df: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Exact quartiles interpolate at p * (count - 1); their memory grows
-    with the number of distinct values.  ``approx=True`` uses bounded
-    sketches (rank error under count / accuracy) for very large tables.
+    Exact quartiles interpolate at p * (count - 1) and cost a shuffle of
+    every column's value counts.  ``approx=True`` uses bounded sketches
+    (rank error under count / accuracy) in a single pass.
     """
     cols = numeric_columns(df)
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs: list[Column] = []
     for i, c in enumerate(cols):
         x = F.col(f"`{c}`").cast("double")
-        q = F.percentile_approx(x, probs, F.lit(accuracy)) if approx else F.percentile(x, probs)
+        q = F.percentile_approx(x, probs, F.lit(accuracy)) if approx else F.lit(None).cast("array<double>")
         aggs += [
             F.count(x).alias(f"_c{i}"), F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}"),
             F.min(x).alias(f"_lo{i}"), q.alias(f"_q{i}"), F.max(x).alias(f"_hi{i}"),
@@ -87,7 +88,13 @@ def numeric_profile(df: DataFrame, approx: bool = False, accuracy: int = 10000)
             for i, c in enumerate(cols)
         ]
     )
-    return df.agg(*aggs).select(F.inline(entries))
+    profile = df.agg(*aggs).select(F.inline(entries))
+    if approx:
+        return profile
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in cols])
+    exact = exact_percentiles(df.select(F.inline(values)), "column_name")
+    places = {q: F.col("q")[i] for i, q in enumerate(("q25", "q50", "q75"))}
+    return profile.join(exact, "column_name", "left").select(*[places[c].alias(c) if c in places else c for c in profile.columns])
 
 
 def _row_nulls(df: DataFrame) -> Column:

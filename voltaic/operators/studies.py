@@ -8,12 +8,15 @@ then works on those few rows through a broadcast one-row aggregate.
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.expressions import safe_div
+from voltaic.operators.percentiles import exact_percentiles
 
 # ---------------------------------------------------------------- profiles
 
@@ -92,20 +95,15 @@ def category_rollup(profile: DataFrame) -> DataFrame:
 
 def quartiles(df: DataFrame, by: str, value: str, suffix: str) -> DataFrame:
     """Count, min, interpolated quartiles and max of ``value`` per ``by``."""
-    x = F.col(value).cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        df.where(F.col(by).isNotNull() & F.col(value).isNotNull())
-        .groupBy(by)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("_lo"), q.alias("_q"), F.max(x).alias("_hi"))
-        .select(
-            by, "n",
-            F.col("_lo").alias(f"min_{suffix}"),
-            F.col("_q")[0].alias(f"q1_{suffix}"),
-            F.col("_q")[1].alias(f"median_{suffix}"),
-            F.col("_q")[2].alias(f"q3_{suffix}"),
-            F.col("_hi").alias(f"max_{suffix}"),
-        )
+    rows = df.select(by, F.col(value).cast("double").alias("value")).where(F.col(by).isNotNull() & F.col("value").isNotNull())
+    ends = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    return ends.join(exact_percentiles(rows, by), by).select(
+        by, "n",
+        F.col("_lo").alias(f"min_{suffix}"),
+        F.col("q")[0].alias(f"q1_{suffix}"),
+        F.col("q")[1].alias(f"median_{suffix}"),
+        F.col("q")[2].alias(f"q3_{suffix}"),
+        F.col("_hi").alias(f"max_{suffix}"),
     )
 
 
@@ -334,54 +332,46 @@ CORRELATION_COLUMNS = [
 ]
 
 
+PAIR_SUMS = ["pair", "n", "x", "xx", "xy", "low", "high"]
+
+
 def correlation_matrix(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows.
 
-    Each row is unfolded into one (pair, y, x) entry per unordered pair
-    with both values present; a group-by on the pair then computes the
-    co-moment sums with Spark's numerically stable regr_* aggregates (a
-    partial aggregate per task, so only one small row per pair and task
-    is shuffled).  r is NULL with fewer than two rows or a constant side.
+    Each task turns its rows, block by block, into sums per pair of
+    columns with a few matrix products, and one small row per pair and
+    task is shuffled.  Columns are shifted by their overall mean first,
+    so that the sums lose no digits.  r is NULL with fewer than two rows
+    or a constant side.
     """
     cols = cols or CORRELATION_COLUMNS
-    pairs = [(a, a) for a in cols] + list(combinations(cols, 2))
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    moments = (
-        features.select(F.inline(entries))
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("pair")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
-    )
-    names = features.sparkSession.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
-    )
-    joined = F.broadcast(names).join(moments, "pair", "left")
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(
-        defined,
-        F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))),
-    )
-    both = F.when(
-        F.col("col_a") == F.col("col_b"), F.array(F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")))
-    ).otherwise(
-        F.array(
-            F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
-            F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b")),
-        )
-    )
-    return joined.select(r.alias("r"), F.explode(both).alias("_p")).select(
-        F.col("_p.a").alias("col_a"), F.col("_p.b").alias("col_b"), "r"
-    )
+    k = len(cols)
+    numbers = features.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means = [m or 0.0 for m in numbers.agg(*[F.avg(c) for c in cols]).first()]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, low, high = np.zeros((4, k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - means
+            there = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            x, one = np.where(there, x, 0.0), there.astype(float)
+            total += np.stack((one.T @ one, x.T @ one, np.square(x).T @ one, x.T @ x))
+            for b in range(k):  # ends of each column where column b has a value
+                both = there & there[:, b : b + 1]
+                low[:, b] = np.minimum(low[:, b], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, b] = np.maximum(high[:, b], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        pair = np.arange(k * k, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), *(pa.array(m.ravel()) for m in (*total, low, high))], PAIR_SUMS)
+
+    found = numbers.mapInArrow(sums, "pair int, " + ", ".join(f"{c} double" for c in PAIR_SUMS[1:]))
+    found = found.groupBy("pair").agg(*[F.sum(c).alias(c) for c in PAIR_SUMS[1:5]], F.min("low").alias("low"), F.max("high").alias("high"))
+    found = found.withColumn("spread", F.col("xx") - F.try_divide(F.col("x") * F.col("x"), F.col("n")))
+    names = features.sparkSession.createDataFrame([(i * k + j, j * k + i, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)], "pair int, turned int, col_a string, col_b string")
+    turned = found.select(F.col("pair").alias("turned"), F.col("x").alias("y"), F.col("spread").alias("y_spread"), (F.col("low") < F.col("high")).alias("y_varies"))
+    joined = F.broadcast(names).join(found, "pair", "left").join(turned, "turned", "left")
+    defined = (F.col("n") >= 2) & (F.col("low") < F.col("high")) & F.col("y_varies")
+    r = F.try_divide(F.col("xy") - F.try_divide(F.col("x") * F.col("y"), F.col("n")), F.sqrt(F.col("spread") * F.col("y_spread")))
+    return joined.select("col_a", "col_b", F.when(defined, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(r)).alias("r"))
 
 
 def sales_drivers(matrix: DataFrame, threshold: float = 0.3, target: str = "sales_amount") -> DataFrame:
