@@ -64,3 +64,12 @@ def test_held_out_documents_are_told_apart(spark, sf_mid):
     good = [r.kept for r in held if r.quality == 1]
     assert sum(good) >= 0.97 * len(good)
     assert sum(r.kept == bool(r.quality) for r in held) >= 0.95 * len(held)
+
+
+def test_rows_stay_or_go_by_their_own_text(spark):
+    """Also rows without doc_id and repeated ones; other columns, whatever their name, come along."""
+    good, field = "plain words " + " ".join(map(str, range(30))), q.LineField(np.outer(np.eye(len(q.FEATURES))[0], [0.0, 1.0]), np.zeros((2, 2)))
+    rows = [(None, good, "a"), (1, good, "b"), (1, good, "b"), (1, "short", "c"), (2, None, "d"), (3, "", None)]
+    kept = q.keep_content(spark.createDataFrame(rows, "doc_id bigint, text string, _id string"), field)
+    assert kept.columns == ["doc_id", "text", "_id"]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(rows[:3], key=repr)

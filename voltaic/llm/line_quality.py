@@ -213,20 +213,34 @@ def judge(docs: DataFrame, field: LineField, min_content_share: float = MIN_CONT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in slices(batch.column(1)):
-                m = measure(data, offsets)
-                label = field.decode(m.line_text, m.features)
-                content = np.bincount(m.line_text, weights=m.line_words * label, minlength=b - a) / np.maximum(m.words, 1)
-                failed = (m.words < MIN_WORDS) | (100 * m.repeated_words > MAX_REPEAT_PERCENT * m.words)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[a:b], *(pa.array(x.astype(np.int64)) for x in (m.words, m.word_chars, m.symbols, m.repeated_lines, m.repeated_words)),
-                    pa.array(failed), pa.array(content), pa.array(~failed & (content >= min_content_share)),
-                ], [c.split()[0] for c in RESULT.split(", ")])
+            for a, b, columns in verdicts(batch.column(1), field, min_content_share):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], *columns], [c.split()[0] for c in RESULT.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, RESULT)
 
 
-def keep_content(docs: DataFrame, field: LineField) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    passed = judge(docs, field).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(passed, docs["doc_id"] == passed["_id"], "left_semi")
+def verdicts(texts: pa.Array, field: LineField, min_content_share: float) -> Iterator[tuple[int, int, list[pa.Array]]]:
+    """(first row, row after the last, the columns of RESULT after doc_id) for stretches of ``texts``."""
+    for a, b, data, offsets in slices(texts):
+        m = measure(data, offsets)
+        label = field.decode(m.line_text, m.features)
+        content = np.bincount(m.line_text, weights=m.line_words * label, minlength=b - a) / np.maximum(m.words, 1)
+        failed = (m.words < MIN_WORDS) | (100 * m.repeated_words > MAX_REPEAT_PERCENT * m.words)
+        counts = [pa.array(x.astype(np.int64)) for x in (m.words, m.word_chars, m.symbols, m.repeated_lines, m.repeated_words)]
+        yield a, b, [*counts, pa.array(failed), pa.array(content), pa.array(~failed & (content >= min_content_share))]
+
+
+def keep_content(docs: DataFrame, field: LineField, min_content_share: float = MIN_CONTENT_SHARE) -> DataFrame:
+    """The documents that pass, with all their columns.
+
+    Each row is judged where it is read, so repeated rows and rows without
+    doc_id stay if their text is good, and no text is shuffled.
+    """
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, columns in verdicts(batch.column(place), field, min_content_share):
+                yield batch.slice(a, b - a).filter(columns[-1])
+
+    return docs.mapInArrow(run, docs.schema)

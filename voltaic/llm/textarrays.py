@@ -1,6 +1,6 @@
 """Whole columns of text as numpy arrays: words, lines and rolling hashes.
 
-An Arrow batch of texts is handled in slices of a few megabytes, so a
+An Arrow batch of texts is handled in slices of half a megabyte, so a
 task's memory does not depend on the batch size; only one single text
 larger than a slice makes a larger one.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -52,7 +52,7 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 def powers(n: int, base: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64, kept for the next slice."""
-    return _powers(1 << max(22, int(n - 1).bit_length()), base)[:n]
+    return _powers(1 << max(20, int(n - 1).bit_length()), base)[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
