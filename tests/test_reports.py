@@ -17,6 +17,13 @@ def test_strategy_report_agrees_with_its_parts(spark, sf_small):
     assert sum(rec["overview"]["segment_counts"].values()) == n_states
     assert len(rec["opportunity"]["top_opportunity"]) <= 5
     assert len(rec["recommendations"]) == 4
+    makers = analytics.manufacturer_profile(spark, sf_small).collect()
+    assert rec["competition"]["leader_share_pct"] == max(makers, key=lambda r: r["total_sales"])["unit_share_pct"]
+    assert rec["pricing"]["tier_prices"] == {r["tier"]: r["avg_price"] for r in analytics.price_tiers(spark, sf_small).collect()}
+    winners = {r["title"]: r["name"] for r in analytics.study_leaders(spark, sf_small).collect()}
+    assert (rec["pricing"]["best_value"], rec["infrastructure"]["best_equipped_state"]) == (winners["best_value"], winners["best_infrastructure"])
+    overview = analytics.market_overview(spark, sf_small).first()
+    assert all(rec["infrastructure"][c] == overview[c] for c in ("total_stations", "avg_utilization"))
     json.dumps(rec.asDict(recursive=True), default=str)
 
 

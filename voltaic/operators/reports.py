@@ -230,9 +230,12 @@ def top_names(df: DataFrame, name: str, metric: str, k: int | None, ascending: b
 
 def strategy_report(overview: DataFrame, state_perf: DataFrame, segments: DataFrame, leaders: DataFrame,
                     landscape: DataFrame, pricing: DataFrame, incentive: DataFrame, underserved: DataFrame,
-                    opportunity: DataFrame, growth: DataFrame, gap: DataFrame) -> DataFrame:
+                    opportunity: DataFrame, growth: DataFrame, gap: DataFrame, tiers: DataFrame, study_winners: DataFrame) -> DataFrame:
     """One nested record in six parts: overview, competition, pricing,
     infrastructure, opportunity and templated recommendations.
+
+    ``tiers`` holds the mean price overall and per tier, ``study_winners``
+    the titles of ``study_leaders``.
     """
     seg_counts = segments.groupBy("segment_name").agg(F.count(F.lit(1)).alias("n")).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("segment_name", "n")))).alias("segment_counts")
@@ -246,13 +249,20 @@ def strategy_report(overview: DataFrame, state_perf: DataFrame, segments: DataFr
     positions = landscape.where(F.col("price_position").isNotNull()).groupBy("price_position").agg(
         F.count(F.lit(1)).alias("n")
     ).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("price_position", "n")))).alias("price_positions"))
-    part_competition = titles.crossJoin(positions).select(F.struct("leaders", "price_positions").alias("competition"))
-    part_pricing = pricing.select(F.struct(*pricing.columns).alias("pricing"))
+    leader_share = landscape.agg(arg_max("unit_share_pct", "total_sales").alias("leader_share_pct"))
+    part_competition = titles.crossJoin(positions).crossJoin(leader_share).select(
+        F.struct("leaders", "leader_share_pct", "price_positions").alias("competition"))
+    winner = lambda title, name: study_winners.agg(F.max(F.when(F.col("title") == title, F.col("name"))).alias(name))
+    tier_prices = tiers.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("tier", "avg_price")))).alias("tier_prices"))
+    part_pricing = pricing.crossJoin(tier_prices).crossJoin(winner("best_value", "best_value")).select(
+        F.struct(*pricing.columns, "tier_prices", "best_value").alias("pricing"))
     under = top_names(underserved, "state", "stations_per_1000_ev", None, ascending=True).withColumnRenamed(
         "names", "underserved_states"
     )
-    part_infra = incentive.crossJoin(under).select(
-        F.struct("with_incentive", "without_incentive", "uplift", "underserved_states").alias("infrastructure")
+    network = overview.select("total_stations", "avg_utilization")
+    part_infra = incentive.crossJoin(under).crossJoin(network).crossJoin(winner("best_infrastructure", "best_equipped_state")).select(
+        F.struct("total_stations", "avg_utilization", "best_equipped_state", "with_incentive", "without_incentive", "uplift", "underserved_states")
+        .alias("infrastructure")
     )
     part_opportunity = (
         top_names(opportunity, "state", "opportunity_score", 5).withColumnRenamed("names", "top_opportunity")

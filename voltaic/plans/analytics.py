@@ -456,6 +456,7 @@ def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     impact = studies.infrastructure_impact(f)
     growth = studies.growth_potential(f)
     gap = studies.infrastructure_gap(m)
+    opportunity = studies.opportunity_score(growth, gap)
     record = reports.strategy_report(
         reports.market_overview(m, lh.silver_market, lh.silver_charging),
         gold.state_performance(m),
@@ -465,9 +466,11 @@ def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
         studies.pricing_summary(pricing),
         studies.incentive_impact(impact),
         studies.underserved_states(impact),
-        studies.opportunity_score(growth, gap),
+        opportunity,
         growth,
         gap,
+        studies.price_tiers(m),
+        reports.study_leaders(pricing, impact, opportunity, growth, gap),
     )
     path = f"{new_run_dir(spark, 'reports')}/strategy_report"
     write_json(record, path)
