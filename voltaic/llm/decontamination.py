@@ -219,12 +219,13 @@ def remove_items(spark: SparkSession, docs: DataFrame, items: DataFrame, window:
     found = find_items(spark, docs, items, window).where("size(spans) > 0")
     found = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max("n_words").alias("_n"), F.max("spans").alias("_spans"))
     found = materialize(found, spark, "passages")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").where(
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_hash"))
+    joined = docs.select(F.struct("*").alias("row")).join(found, same, "left").where(
         F.col("_spans").isNull() | (hit_words(F.col("_spans")) <= max_share * F.col("_n")))
 
     @F.udf("string", useArrow=True)
     def cut(text, spans):
         return cut_words(text, [(s["start"], s["end"]) for s in spans])
 
-    touched = joined.where("_spans is not null").withColumn("text", cut("text", "_spans"))
-    return joined.where("_spans is null").union(touched).select(*docs.columns)
+    touched = joined.where("_spans is not null").select(F.col("row").withField("text", cut("row.text", "_spans")).alias("row"))
+    return joined.where("_spans is null").select("row").union(touched).select("row.*")

@@ -252,12 +252,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = M
     Other columns stay as they are, and so do texts without such lines.
     """
     found = materialize(repeated_lines(spark, docs, max_edits, min_chars).toDF("_id", "_removed"), spark, "repeated_lines")
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
+    joined = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("_id"), "left")
 
     @F.udf("string", useArrow=True)
     def rest(text, removed):
         gone = set(removed)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
 
-    cut = joined.where("_removed is not null").withColumn("text", rest("text", "_removed")).where(F.col("text").rlike(WORD))
-    return joined.where("_removed is null").union(cut).select(*docs.columns)
+    cut = joined.where("_removed is not null").select(F.col("row").withField("text", rest("row.text", "_removed")).alias("row")).where(F.col("row.text").rlike(WORD))
+    return joined.where("_removed is null").select("row").union(cut).select("row.*")

@@ -177,7 +177,7 @@ def fit_field(docs: DataFrame, labels: DataFrame, max_documents: int = 3000) ->
     """
     chosen = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("_good"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).withColumnRenamed("doc_id", "_id")
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", F.col("_good").cast("int"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", F.col("_good").cast("int"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,6 +10,7 @@ sums over the corpus and nothing else leaves the executors.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from voltaic.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 #: Share of all tokens that documents of each kind should have.
 TARGETS = {"good": 0.97, "junk": 0.02, "toxic": 0.01}
 WORD_BUCKETS = 1 << 14
@@ -104,6 +107,9 @@ def fit_rates(scored: DataFrame, targets: list[float], tolerance: float = 2e-3,
         if np.abs(step).max() < 1e-9:
             break
         steps.append(step.tolist())
+    else:
+        if total:
+            log.warning("mixing rates miss their targets after %d steps, by up to %.4f of all tokens", max_steps, np.abs(surplus).max())
     return steps
 
 
@@ -131,5 +137,5 @@ def mix(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targets: Mapp
     wanted = F.col("posterior")[list(targets.values()).index(max(targets.values()))]
     found = mixing_rates(spark, docs, labelled, targets).groupBy(F.col("doc_id").alias("_id")).agg(
         F.max("rate").alias("mixing_rate"), F.max(wanted).alias("_wanted"))
-    joined = docs.drop("mixing_rate").join(found, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.where("mixing_rate > 0 or _wanted >= 0.5").drop("_id", "_wanted")
+    joined = docs.drop("mixing_rate").select(F.struct("*").alias("row")).join(found, F.col("row.doc_id").eqNullSafe(F.col("_id")))
+    return joined.where("mixing_rate > 0 or _wanted >= 0.5").select("row.*", "mixing_rate")
