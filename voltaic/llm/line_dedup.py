@@ -8,12 +8,16 @@ the few substrings that can match, for its own length and up to
 where a changed word is one edit however long it is, and the limit grows
 with the line.  A banded bit-parallel edit distance checks the
 candidates.  Linked lines make a class, of which the first line stays.
+
+In a large group of near copies nearly all pairs are close.  So each line
+first meets one partner per shared segment; after that only pairs whose
+lines are still in different classes are compared.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -125,51 +129,94 @@ def index_lines(max_edits: int, min_chars: int):
     return run
 
 
-def candidates():
-    """A mapInArrow function over index rows sorted by (key, line): pairs that may be close.
+def by_key(work: Callable[..., Iterator[pa.RecordBatch]]):
+    """A mapInArrow function that gives ``work`` the columns of its rows, a key never split.
 
-    Two lines meet under a key if at least one of them is indexed by it.
-    Pairs whose marks differ too much never leave the task.
+    The rows are sorted by key; their first columns are key and line.  Keys
+    with one row are left out, and so are repeated rows.
     """
 
-    def pairs(key: np.ndarray, line: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-        fresh = np.concatenate(([True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])))
-        key, line, marks = key[fresh], line[fresh], marks[fresh]
-        group, probe = key >> 1, key & 1
-        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        size = np.diff(np.append(first, len(key)))
-        place = np.arange(len(key)) - np.repeat(first, size)
-        indexed = np.repeat(np.add.reduceat(1 - probe, first), size)
-        partners = np.minimum(place, indexed)  # each row meets the indexed rows before it
-        done = np.concatenate(([0], np.cumsum(partners)))
-        at = 0
-        while at < len(key):
-            to = max(at + 1, int(np.searchsorted(done, done[at] + PAIRS_AT_ONCE, "right")) - 1)
-            many = partners[at:to]
-            b = np.repeat(np.arange(at, to), many)
-            a = np.repeat(np.repeat(first, size)[at:to], many) + np.arange(len(b)) - np.repeat(np.cumsum(many) - many, many)
-            near = (np.bitwise_count(marks[a] ^ marks[b]) <= 2 * (marks[a] >> 32)) & (line[a] != line[b])
-            a, b = line[a[near]], line[b[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            at = to
+    def run_whole(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        group = columns[0] >> 1
+        same = group[1:] == group[:-1]
+        several = np.flatnonzero(np.concatenate(([False], same)) | np.concatenate((same, [False])))
+        order = several[np.lexsort((columns[1][several], columns[0][several]))]
+        key, line = columns[0][order], columns[1][order]
+        order = order[np.concatenate(([True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])))[: len(order)]]
+        if len(order):
+            yield from work(*(x[order] for x in columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3
+        held: list[list[np.ndarray]] = []
         for batch in batches:
             if not len(batch):
                 continue
             now = [c.to_numpy() for c in batch.columns]
-            held = [np.concatenate(x) for x in zip(held, now)]
-            cut = int(np.searchsorted(held[0], held[0][-1] & ~1))
-            if cut:
-                yield from pairs(*(x[:cut] for x in held))
-            held = [x[cut:] for x in held]
-        if len(held[0]):
-            yield from pairs(*held)
+            cut = int(np.searchsorted(now[0], now[0][-1] & ~1))
+            if cut or held and held[-1][0][-1] >> 1 != now[0][0] >> 1:
+                held.append([x[:cut] for x in now])
+                yield from run_whole([np.concatenate(x) for x in zip(*held)])
+                held = []
+            held.append([x[cut:] for x in now])
+        if held:
+            yield from run_whole([np.concatenate(x) for x in zip(*held)])
 
     return run
 
 
+def meetings(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first rows of the groups, their sizes, how many rows each row meets).
+
+    Two lines meet under a key if at least one of them is indexed by it:
+    each row meets the indexed rows before it, which come first.
+    """
+    group = key >> 1
+    first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+    size = np.diff(np.append(first, len(key)))
+    place = np.arange(len(key)) - np.repeat(first, size)
+    return first, size, np.minimum(place, np.repeat(np.add.reduceat(1 - (key & 1), first), size))
+
+
+def may_be_close(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the marks of rows a and b allow few enough edits."""
+    return np.bitwise_count(marks[a] ^ marks[b]) <= 2 * (marks[a] >> 32)
+
+
+def first_partners(key: np.ndarray, line: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of keys under which any two lines may be close, each with the first such partner, if any."""
+    first, size, partners = meetings(key)
+    start, partner = np.repeat(first, size), np.full(len(key), -1)
+    open_rows, turn = np.flatnonzero(partners), 0
+    while len(open_rows):
+        other = start[open_rows] + turn
+        found = may_be_close(marks, other, open_rows) & (line[other] != line[open_rows])
+        partner[open_rows[found]] = other[found]
+        turn += 1
+        open_rows = open_rows[~found & (partners[open_rows] > turn)]
+    keep = np.flatnonzero(np.repeat(np.logical_or.reduceat(partner >= 0, first), size))
+    if len(keep):
+        partner = partner[keep]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key[keep]), pa.array(line[keep]), pa.array(marks[keep]), pa.array(line[partner], mask=partner < 0)], ["key", "line", "marks", "partner"])
+
+
+def open_pairs(key: np.ndarray, line: np.ndarray, marks: np.ndarray, kind: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All pairs that may be close and whose lines are of different classes."""
+    first, size, partners = meetings(key)
+    start = np.repeat(first, size)
+    done = np.concatenate(([0], np.cumsum(partners)))
+    at = 0
+    while at < len(key):
+        to = max(at + 1, int(np.searchsorted(done, done[at] + PAIRS_AT_ONCE, "right")) - 1)
+        many = partners[at:to]
+        b = np.repeat(np.arange(at, to), many)
+        a = np.repeat(start[at:to], many) + np.arange(len(b)) - np.repeat(np.cumsum(many) - many, many)
+        near = (kind[a] != kind[b]) & may_be_close(marks, a, b)
+        a, b = line[a[near]], line[b[near]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        at = to
+
+
 def within(a: Sequence, b: Sequence, most: int) -> bool:
     """Whether at most ``most`` edits turn one text or list of words into the other.
 
@@ -212,20 +259,55 @@ def lines_of(docs: DataFrame) -> DataFrame:
         F.col("text").rlike(WORD)).withColumn("line", F.xxhash64("text"))
 
 
+class LineJoin:
+    """The lines of ``docs`` that may be close to another one, and their texts."""
+
+    def __init__(self, spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS):
+        self.spark, self.max_edits = spark, max_edits
+        rows = docs.select("text").mapInArrow(index_lines(max_edits, min_chars), "key bigint, line bigint, marks bigint")
+        met = rows.repartition("key").sortWithinPartitions("key").mapInArrow(by_key(first_partners), "key bigint, line bigint, marks bigint, partner bigint")
+        self.rows = materialize(met, spark, "line_keys")
+        asked = broadcast_if_small(self.rows.select("line").distinct())
+        self.texts = materialize(lines_of(docs).join(asked, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
+
+    def close(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b: hashes of lines) that are alike."""
+        max_edits = self.max_edits
+
+        @F.udf("boolean", useArrow=True)
+        def close(a, b):
+            return alike(a, b, max_edits)
+
+        both = pairs.distinct().join(self.texts.toDF("a", "text_a"), "a").join(self.texts.toDF("b", "text_b"), "b")
+        return both.where(close("text_a", "text_b")).select("a", "b")
+
+    def first_links(self) -> DataFrame:
+        """(a, b) of lines that are alike, with one partner per line and key at most."""
+        return self.close(self.rows.where("partner is not null").select(F.least("line", "partner").alias("a"), F.greatest("line", "partner").alias("b")))
+
+    def links(self, classes: DataFrame | None = None) -> DataFrame:
+        """(a, b) of all lines that are alike and not in one class of ``classes`` (line, class) yet."""
+        rows = self.rows.select("key", "line", "marks")
+        if classes is None:
+            rows = rows.withColumn("class", F.col("line"))
+        else:
+            rows = rows.join(broadcast_if_small(classes), "line", "left").select("key", "line", "marks", F.coalesce("class", "line").alias("class"))
+        return self.close(rows.repartition("key").sortWithinPartitions("key").mapInArrow(by_key(open_pairs), "a bigint, b bigint"))
+
+
 def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(a, b): hashes of different lines that are alike."""
-    rows = docs.select("text").mapInArrow(index_lines(max_edits, min_chars), "key bigint, line bigint, marks bigint")
-    pairs = rows.repartition("key").sortWithinPartitions("key", "line").mapInArrow(candidates(), "a bigint, b bigint")
-    pairs = materialize(pairs.distinct(), spark, "line_pairs")
-    asked = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = materialize(lines_of(docs).join(broadcast_if_small(asked), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
+    """(a, b): hashes of different lines that are alike, all pairs of them."""
+    return LineJoin(spark, docs, max_edits, min_chars).links()
 
-    @F.udf("boolean", useArrow=True)
-    def close(a, b):
-        return alike(a, b, max_edits)
 
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.where(close("text_a", "text_b")).select("a", "b")
+def line_classes(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(line, class) of lines linked to another one by a chain of lines that are alike."""
+    join = LineJoin(spark, docs, max_edits, min_chars)
+    classes = connected_components(spark, join.first_links()).toDF("line", "class")
+    more = materialize(join.links(classes), spark, "line_links")
+    if more.isEmpty():
+        return classes
+    return connected_components(spark, classes.toDF("a", "b").union(more)).toDF("line", "class")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -236,7 +318,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_ED
     Lines of under ``min_chars`` characters are linked to equal ones only.
     Lines without a word, nulls and empty texts take no part.
     """
-    classes = connected_components(spark, close_lines(spark, docs, max_edits, min_chars)).toDF("line", "class")
+    classes = line_classes(spark, docs, max_edits, min_chars)
     places = lines_of(docs.where("doc_id is not null")).select("line", "doc_id", "line_no")
     first = places.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     first = first.join(classes, "line", "left").withColumn("class", F.coalesce("class", "line"))
