@@ -66,6 +66,19 @@ def test_removed_lines_equal_all_pairs(spark):
         assert kept.get(i, "gone") == (rest if i not in want or rest.strip() else "gone")
 
 
+def test_lines_meet_in_many_partitions(spark):
+    """Each line of a pair has one letter more or less, so an index row must meet a probe."""
+    rng = random.Random(11)
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(60)) for _ in range(40)]
+    docs = [(i, x) for i, x in enumerate(lines)] + [(100 + i, x[:30] + "z" + x[30:]) for i, x in enumerate(lines)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = d.repeated_lines(spark, spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.doc_id for r in found) == list(range(100, 140))
+
+
 def test_short_lines_repeat_only_if_equal(spark):
     docs = [(1, "Share this\n \nold"), (2, "new\nShare this\n "), (3, "Share thus\nold\nold")]
     table = spark.createDataFrame(docs, "doc_id bigint, text string")

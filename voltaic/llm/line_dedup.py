@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from voltaic.llm.graph import broadcast_if_small, connected_components
-from voltaic.llm.textarrays import IS_SPACE, SYMBOL_VALUE, RollingHash, mix, runs, slices
+from voltaic.llm.textarrays import IS_SPACE, SYMBOL_VALUE, RollingHash, mix, owner, runs, slices
 from voltaic.sources.storage import materialize
 
 MAX_EDITS = 2
@@ -37,6 +37,10 @@ MIN_WORDS = 16
 #: A character that is no space.
 WORD = r"[^ \t-\r]"
 PAIRS_AT_ONCE = 1 << 20
+KEYS_AT_ONCE = 1 << 18
+KEY_ROWS = "key bigint, line bigint, marks bigint"
+WORD_SKETCH = [f"words_{i}" for i in range(4)]
+LETTER_SKETCH = [f"letters_{i}" for i in range(4)]
 #: Lines a task remembers so as to index a repeated one once.
 REMEMBERED = 1 << 19
 
@@ -48,33 +52,47 @@ def segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndar
     return i * short + longer_before, short + (i >= parts - extra)
 
 
-def index_rows(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_edits: int, least: int, most: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(line numbers, keys) of the index and the probes.  The lowest bit of a key is set for a probe.
-
-    For pairs whose shorter line has ``least`` codes or more, up to ``most``.
-    """
-    hashes, size, parts = RollingHash(mix(codes.astype(np.uint64) + np.uint64(1))), ends - starts, max_edits + 1
-    some = np.flatnonzero((size >= least) & (size <= (size.max(initial=0) if most is None else most + max_edits)))
-    starts, size = starts[some], size[some]
-    for less in range(parts if len(some) else 0):
-        length = size - less
-        fits = (length >= least) & (length <= (length.max() if most is None else most))
-        for i in range(parts):
-            at, wide = segment(length, i, parts)
-            for shift in range(max(-i, less - max_edits + i), min(i, less + max_edits - i) + 1):
-                begin = at + shift
-                ok = np.flatnonzero(fits & (begin >= 0) & (begin + wide <= size))
-                first = starts[ok] + begin[ok]
-                key = mix(hashes.of(first, first + wide[ok]) + mix((length[ok] * parts + i).astype(np.uint64)))
-                yield some[ok], key & ~np.uint64(1) | np.uint64(less != 0 or shift != 0)
-
-
-def marks(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The parity of the count of each of 32 classes of codes; an edit changes two of them at most."""
-    parity = np.zeros(len(codes) + 1, np.uint32)
-    bit = np.uint32(1) << (mix(codes.astype(np.uint64)) & np.uint64(31)).astype(np.uint32)
-    np.bitwise_xor.accumulate(bit, out=parity[1:])
-    return (parity[ends] ^ parity[starts]).astype(np.int64)
+def probes(max_edits: int) -> np.ndarray:
+    """Rows (how much shorter the other line is, segment, shift) of all places where a segment can match."""
+    parts = max_edits + 1
+    return np.array([
+        (less, i, shift) for less in range(parts) for i in range(parts)
+        for shift in range(max(-i, less - max_edits + i), min(i, less + max_edits - i) + 1)])
+
+
+class Sequences:
+    """Lines as runs of codes (characters or words), with hashes of any part of them."""
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        mixed = mix(codes.astype(np.uint64) + np.uint64(1))
+        self.hashes, self.starts, self.size = RollingHash(mixed), starts, ends - starts
+        parity = np.zeros(len(codes) + 1, np.uint32)
+        np.bitwise_xor.accumulate(np.uint32(1) << (mixed & np.uint64(31)).astype(np.uint32), out=parity[1:])
+        #: The parity of the count of each of 32 classes of codes; an edit changes two of them at most.
+        self.marks = (parity[ends] ^ parity[starts]).astype(np.int64)
+
+    def index(self, max_edits: int, least: int, most: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(line numbers, keys) of the index and the probes.  The lowest bit of a key is set for a probe.
+
+        For pairs whose shorter line has ``least`` codes or more, up to ``most``.
+        """
+        most = most or int(self.size.max(initial=0))
+        some = np.flatnonzero((self.size >= least) & (self.size <= most + max_edits))
+        if not len(some):
+            return
+        parts = max_edits + 1
+        less, i, shift = (x[:, None] for x in probes(max_edits).T)
+        step = max(1, KEYS_AT_ONCE // len(less))
+        for at in range(0, len(some), step):
+            lines = some[at : at + step]
+            length = self.size[lines] - less
+            begin, wide = segment(length, i, parts)
+            begin = begin + shift
+            ok = (length >= least) & (length <= most) & (begin >= 0) & (begin + wide <= self.size[lines])
+            which, line = np.nonzero(ok)
+            first = self.starts[lines[line]] + begin[ok]
+            key = mix(self.hashes.of(first, first + wide[ok]) + mix((length[ok] * parts + i[which, 0]).astype(np.uint64)))
+            yield lines[line], key & ~np.uint64(1) | ((less != 0) | (shift != 0))[which, 0].astype(np.uint64)
 
 
 def word_edits(n_words: int) -> int:
@@ -85,8 +103,8 @@ def word_edits(n_words: int) -> int:
 def index_lines(max_edits: int, min_chars: int):
     """A mapInArrow function from texts to (key, line, marks).
 
-    Above the 32 bits of ``marks`` stands the edit limit, which is the same
-    for all rows of a key.
+    Above the 32 bits of ``marks`` stand the edit limit (8 bits) and whether
+    the key is one of words; both are the same for all rows of a key.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,18 +130,17 @@ def index_lines(max_edits: int, min_chars: int):
                     continue
                 a, b = a[new], b[new]
                 name = np.array(names, np.uint64)[new].view(np.int64)
-                starts, ends = char_at[a], char_at[b]
-                bands = [(codes, starts, ends, max_edits, min_chars, None)]
+                letters = Sequences(codes, char_at[a], char_at[b])
                 word, stop = runs(~IS_SPACE[data], offsets)
-                words = RollingHash(SYMBOL_VALUE[data]).of(word, stop)
-                starts, ends = np.searchsorted(word, a), np.searchsorted(word, b)
+                words = Sequences(RollingHash(SYMBOL_VALUE[data]).of(word, stop), np.searchsorted(word, a), np.searchsorted(word, b))
+                bands = [(letters, max_edits, min_chars, None)]
                 least = MIN_WORDS
-                while least <= (ends - starts).max():
-                    bands.append((words, starts, ends, word_edits(least), least, 2 * least - 1))
+                while least <= words.size.max():
+                    bands.append((words, word_edits(least), least, 2 * least - 1))
                     least *= 2
-                for band in bands:
-                    found = marks(*band[:3]) | band[3] << 32
-                    for line, key in index_rows(*band):
+                for lines, *band in bands:
+                    found = lines.marks | band[0] << 32 | int(lines is words) << 40
+                    for line, key in lines.index(*band):
                         yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(name[line]), pa.array(found[line])], ["key", "line", "marks"])
 
     return run
@@ -177,33 +194,59 @@ def meetings(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, size, np.minimum(place, np.repeat(np.add.reduceat(1 - (key & 1), first), size))
 
 
-def may_be_close(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the marks of rows a and b allow few enough edits."""
-    return np.bitwise_count(marks[a] ^ marks[b]) <= 2 * (marks[a] >> 32)
+def may_be_close(marks: np.ndarray, sketch: Sequence[np.ndarray] = ()) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test of rows a and b: whether their marks, and sketches if given, allow few enough edits."""
+
+    def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        edits = marks[a] >> 32 & 255
+        near = np.bitwise_count((marks[a] ^ marks[b]) & 0xFFFFFFFF) <= 2 * edits
+        if len(sketch):
+            some = np.flatnonzero(near)
+            flips = sum(np.bitwise_count((x[a[some]] ^ x[b[some]]).view(np.uint64)).astype(np.int64) for x in sketch)
+            near[some] = flips <= edits[some] * np.where(marks[a[some]] >> 40, 2, 4)
+        return near
 
+    return test
 
-def first_partners(key: np.ndarray, line: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows of keys under which any two lines may be close, each with the first such partner, if any."""
+
+def first_partners(key: np.ndarray, line: np.ndarray, test: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each row the first row it meets that passes ``test``, or -1."""
     first, size, partners = meetings(key)
     start, partner = np.repeat(first, size), np.full(len(key), -1)
     open_rows, turn = np.flatnonzero(partners), 0
     while len(open_rows):
         other = start[open_rows] + turn
-        found = may_be_close(marks, other, open_rows) & (line[other] != line[open_rows])
+        found = test(other, open_rows) & (line[other] != line[open_rows])
         partner[open_rows[found]] = other[found]
         turn += 1
         open_rows = open_rows[~found & (partners[open_rows] > turn)]
-    keep = np.flatnonzero(np.repeat(np.logical_or.reduceat(partner >= 0, first), size))
+    return partner
+
+
+def shared_keys(key: np.ndarray, line: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of keys under which any two lines may be close."""
+    first, size, _ = meetings(key)
+    found = first_partners(key, line, may_be_close(marks)) >= 0
+    keep = np.flatnonzero(np.repeat(np.logical_or.reduceat(found, first), size))
     if len(keep):
-        partner = partner[keep]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key[keep]), pa.array(line[keep]), pa.array(marks[keep]), pa.array(line[partner], mask=partner < 0)], ["key", "line", "marks", "partner"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, line, marks)], ["key", "line", "marks"])
 
 
-def open_pairs(key: np.ndarray, line: np.ndarray, marks: np.ndarray, kind: np.ndarray) -> Iterator[pa.RecordBatch]:
+def pair_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def first_pairs(key: np.ndarray, line: np.ndarray, marks: np.ndarray, kind: np.ndarray, *sketch: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each line with the first one under a key that may be close to it."""
+    partner = first_partners(key, line, may_be_close(marks, sketch))
+    some = np.flatnonzero(partner >= 0)
+    yield pair_batch(line[partner[some]], line[some])
+
+
+def open_pairs(key: np.ndarray, line: np.ndarray, marks: np.ndarray, kind: np.ndarray, *sketch: np.ndarray) -> Iterator[pa.RecordBatch]:
     """All pairs that may be close and whose lines are of different classes."""
     first, size, partners = meetings(key)
-    start = np.repeat(first, size)
+    start, test = np.repeat(first, size), may_be_close(marks, sketch)
     done = np.concatenate(([0], np.cumsum(partners)))
     at = 0
     while at < len(key):
@@ -211,12 +254,35 @@ def open_pairs(key: np.ndarray, line: np.ndarray, marks: np.ndarray, kind: np.nd
         many = partners[at:to]
         b = np.repeat(np.arange(at, to), many)
         a = np.repeat(start[at:to], many) + np.arange(len(b)) - np.repeat(np.cumsum(many) - many, many)
-        near = (kind[a] != kind[b]) & may_be_close(marks, a, b)
-        a, b = line[a[near]], line[b[near]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        apart = kind[a] != kind[b]
+        a, b = a[apart], b[apart]
+        near = test(a, b)
+        yield pair_batch(line[a[near]], line[b[near]])
         at = to
 
 
+def parities(owners: np.ndarray, codes: np.ndarray, n: int) -> list[pa.Array]:
+    """For each of n owners the parity of the count of each of 256 classes of its codes, in four columns."""
+    counts = np.bincount(owners * 256 + (mix(codes) & np.uint64(255)).astype(np.int64), minlength=n * 256)
+    return [pa.array(x) for x in np.packbits((counts & 1).astype(bool)).view(np.int64).reshape(n, 4).T.copy()]
+
+
+def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(line, text) with sketches of the words and of the pairs of neighbouring characters.
+
+    An edit changes two parities of words at most, or four of character pairs.
+    """
+    for batch in batches:
+        for x, y, data, offsets in slices(batch.column(1)):
+            word, stop = runs(~IS_SPACE[data], offsets)
+            words = parities(owner(offsets, word), RollingHash(SYMBOL_VALUE[data]).of(word, stop), y - x)
+            codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.uint64)
+            of = owner(offsets, np.flatnonzero((data & 0xC0) != 0x80))
+            same = of[1:] == of[:-1]
+            letters = parities(of[1:][same], (codes[:-1] << np.uint64(32) | codes[1:])[same], y - x)
+            yield pa.RecordBatch.from_arrays([batch.column(0)[x:y], batch.column(1)[x:y], *words, *letters], ["line", "text", *WORD_SKETCH, *LETTER_SKETCH])
+
+
 def within(a: Sequence, b: Sequence, most: int) -> bool:
     """Whether at most ``most`` edits turn one text or list of words into the other.
 
@@ -259,41 +325,44 @@ def lines_of(docs: DataFrame) -> DataFrame:
         F.col("text").rlike(WORD)).withColumn("line", F.xxhash64("text"))
 
 
+def by_partition(rows: DataFrame) -> DataFrame:
+    """``rows`` sorted by key, with the index and the probes of a key in one partition."""
+    return rows.repartition(F.shiftright("key", 1)).sortWithinPartitions("key")
+
+
 class LineJoin:
-    """The lines of ``docs`` that may be close to another one, and their texts."""
+    """The lines of ``docs`` that may be close to another one, with their keys and texts."""
 
     def __init__(self, spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS):
-        self.spark, self.max_edits = spark, max_edits
-        rows = docs.select("text").mapInArrow(index_lines(max_edits, min_chars), "key bigint, line bigint, marks bigint")
-        met = rows.repartition("key").sortWithinPartitions("key").mapInArrow(by_key(first_partners), "key bigint, line bigint, marks bigint, partner bigint")
-        self.rows = materialize(met, spark, "line_keys")
+        self.max_edits = max_edits
+        rows = docs.select("text").mapInArrow(index_lines(max_edits, min_chars), KEY_ROWS)
+        self.rows = materialize(by_partition(rows).mapInArrow(by_key(shared_keys), KEY_ROWS), spark, "line_keys")
         asked = broadcast_if_small(self.rows.select("line").distinct())
-        self.texts = materialize(lines_of(docs).join(asked, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")), spark, "lines")
-
-    def close(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` (a, b: hashes of lines) that are alike."""
-        max_edits = self.max_edits
+        texts = lines_of(docs).join(asked, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
+        columns = ", ".join(f"{c} bigint" for c in (*WORD_SKETCH, *LETTER_SKETCH))
+        self.texts = materialize(texts.mapInArrow(sketched, f"line bigint, text string, {columns}"), spark, "lines")
+
+    def links(self, classes: DataFrame | None = None, work: Callable[..., Iterator[pa.RecordBatch]] = open_pairs) -> DataFrame:
+        """(a, b): lines that are alike, of the pairs that ``work`` finds.
+
+        By default these are all pairs whose lines are not in one class of
+        ``classes`` (line, class) yet.
+        """
+        rows = self.rows.join(self.texts.drop("text"), "line").withColumn("class", F.col("line"))
+        if classes is not None:
+            rows = rows.drop("class").join(broadcast_if_small(classes), "line", "left").withColumn("class", F.coalesce("class", "line"))
+        of_words = F.shiftright("marks", 40) > 0
+        rows = rows.select("key", "line", "marks", "class", *[F.when(of_words, F.col(w)).otherwise(F.col(c)).alias(w) for w, c in zip(WORD_SKETCH, LETTER_SKETCH)])
+        pairs = by_partition(rows).mapInArrow(by_key(work), "a bigint, b bigint").distinct()
+        max_edits, texts = self.max_edits, self.texts.select("line", "text")
 
         @F.udf("boolean", useArrow=True)
         def close(a, b):
             return alike(a, b, max_edits)
 
-        both = pairs.distinct().join(self.texts.toDF("a", "text_a"), "a").join(self.texts.toDF("b", "text_b"), "b")
+        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return both.where(close("text_a", "text_b")).select("a", "b")
 
-    def first_links(self) -> DataFrame:
-        """(a, b) of lines that are alike, with one partner per line and key at most."""
-        return self.close(self.rows.where("partner is not null").select(F.least("line", "partner").alias("a"), F.greatest("line", "partner").alias("b")))
-
-    def links(self, classes: DataFrame | None = None) -> DataFrame:
-        """(a, b) of all lines that are alike and not in one class of ``classes`` (line, class) yet."""
-        rows = self.rows.select("key", "line", "marks")
-        if classes is None:
-            rows = rows.withColumn("class", F.col("line"))
-        else:
-            rows = rows.join(broadcast_if_small(classes), "line", "left").select("key", "line", "marks", F.coalesce("class", "line").alias("class"))
-        return self.close(rows.repartition("key").sortWithinPartitions("key").mapInArrow(by_key(open_pairs), "a bigint, b bigint"))
-
 
 def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b): hashes of different lines that are alike, all pairs of them."""
@@ -303,7 +372,7 @@ def close_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS
 def line_classes(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(line, class) of lines linked to another one by a chain of lines that are alike."""
     join = LineJoin(spark, docs, max_edits, min_chars)
-    classes = connected_components(spark, join.first_links()).toDF("line", "class")
+    classes = connected_components(spark, join.links(work=first_pairs)).toDF("line", "class")
     more = materialize(join.links(classes), spark, "line_links")
     if more.isEmpty():
         return classes
