@@ -72,5 +72,12 @@ def test_suffixes_and_common_prefixes():
         assert r.common_prefixes(data, order, 30).tolist() == shared
 
 
+def test_suffixes_are_sorted_no_further_than_asked():
+    data = np.frombuffer(b"abcabcabd" * 60, np.uint8)
+    order, raw = r.suffix_array(data, 20), data.tobytes()
+    heads = [raw[i : i + 20] for i in order]
+    assert heads == sorted(heads) and sorted(order) == list(range(len(raw)))
+
+
 def test_empty_table(spark):
     assert r.without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

@@ -5,14 +5,13 @@ hash among the short strings inside it, so equal strings meet under one
 anchor wherever they occur.  Anchors of a single document are dropped at
 once.  The others bring their stretches of text together: each task
 sorts the suffixes of its shards by Larsson and Sadakane's refinement,
-takes common prefixes by Kasai's rule, and looks strings of a group that
-goes on in a later shard up by binary search.
+as far as the strings reach, and compares neighbours.  Strings of a group
+that goes on in a later shard are looked up by binary search.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,10 @@ from voltaic.llm.textarrays import mix, owner, slices
 LENGTH = 50
 ANCHOR_BYTES = 16
 SHARD_BYTES = 4 << 20
-LANE = 256
+
+#: Different strings of LENGTH bytes in order, and the smallest document of each.
+Strings = tuple[np.ndarray, np.ndarray]
+NO_STRINGS: Strings = np.zeros(0, f"S{LENGTH}"), np.zeros(0, np.int64)
 
 
 def eight_bytes(data: np.ndarray, order: str = "<") -> np.ndarray:
@@ -106,8 +108,8 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["anchor", "doc_id", "first", "piece"])
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Positions sorted by the bytes from there on.
+def suffix_array(data: np.ndarray, most: int | None = None) -> np.ndarray:
+    """Positions sorted by the bytes from there on, or by the first ``most`` of them.
 
     Starts from groups of equal seven bytes; each turn sorts the groups
     that are left by the group of the suffix behind, which doubles the
@@ -115,48 +117,46 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     left = np.minimum(np.arange(len(data), 0, -1), 7).astype(np.uint64)  # an end sorts before a zero byte
     key = eight_bytes(data, ">") & ~np.uint64(255) | left
-    order = np.argsort(key, kind="stable")
-    new = np.append(True, key[order[1:]] != key[order[:-1]])
+    order = np.argsort(key)
+    key = key[order]
+    new = np.append(True, key[1:] != key[:-1])
     done = 7
     group = np.full(len(data) + 1, -1, np.int64)
-    while True:
+    while most is None or done < most:
         start = np.flatnonzero(new)
         size = np.diff(np.append(start, len(order)))
-        group[order] = np.repeat(start, size)
         if size.max(initial=1) == 1:
-            return order
+            break
+        group[order] = np.repeat(start, size)
         at = np.flatnonzero(np.repeat(size > 1, size))
-        own, behind = group[order[at]], group[np.minimum(order[at] + done, len(group) - 1)]
-        sort = np.lexsort((behind, own))
-        order[at], behind = order[at][sort], behind[sort]
-        new[at] |= np.append(True, behind[1:] != behind[:-1])
+        moved = order[at]
+        pair = group[moved] << 32 | group[np.minimum(moved + done, len(data))] + 1
+        sort = np.argsort(pair)
+        order[at], pair = moved[sort], pair[sort]
+        new[at] |= np.append(True, pair[1:] != pair[:-1])
         done *= 2
+    return order
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Bytes that each suffix shares with the one sorted before it, ``most`` at most.
 
-    By Kasai's rule the number falls by one at most from a position to the
-    next; all stretches of LANE positions are followed side by side.
+    Eight bytes are compared at a time, and only pairs that are equal so
+    far are followed further.
     """
-    n = len(data)
-    before = np.full(n, n)
-    before[order[1:]] = order[:-1]
-    shared, size = np.zeros(n, np.int64), np.zeros(-(-n // LANE), np.int64)
-    ended = np.append(data.astype(np.int16), np.arange(-1, -most - 2, -1, np.int16))
-    for t in range(min(LANE, n)):
-        at = np.arange(t, n, LANE)
-        size = np.maximum(size[: len(at)] - 1, 0)
-        go = np.flatnonzero(before[at] < n)
-        while len(go):
-            x, y = at[go] + size[go], before[at[go]] + size[go]
-            go = go[(ended[np.minimum(x, n + most)] == ended[np.minimum(y, n + most)]) & (x != y) & (size[go] < most)]
-            size[go] += 1
-        shared[at] = size
-    return shared[order]
-
-
-def first_documents(pieces: list[bytes], docs: np.ndarray, earlier: list[tuple[bytes, int]] | None) -> tuple[np.ndarray, list[tuple[bytes, int]]]:
+    word = np.append(eight_bytes(data), np.uint64(0))
+    shared = np.zeros(len(order), np.int64)
+    go = np.arange(1, len(order))
+    for done in range(0, most, 8):
+        x, y = (np.minimum(order[at] + done, len(data)) for at in (go, go - 1))
+        differ = word[x] ^ word[y]
+        shared[go] = done + np.where(differ == 0, 8, np.bitwise_count((differ & -differ) - np.uint64(1)) // 8)
+        go = go[differ == 0]
+    shared[1:] = np.minimum(shared[1:], len(data) - np.maximum(order[1:], order[:-1]))
+    return np.minimum(shared, most)
+
+
+def first_documents(pieces: list[bytes], docs: np.ndarray, earlier: Strings | None) -> tuple[np.ndarray, Strings | None]:
     """For every string start in the pieces, in order, the smallest document that has the string.
 
     ``docs`` has each piece's smallest document, ``earlier`` the sorted
@@ -164,32 +164,31 @@ def first_documents(pieces: list[bytes], docs: np.ndarray, earlier: list[tuple[b
     together with this shard's, if ``earlier`` is given.
     """
     data = np.frombuffer(b"".join(pieces), np.uint8)
-    ends = np.cumsum([len(p) for p in pieces])
-    order = suffix_array(data)
-    piece = np.searchsorted(ends, order, "right")
-    valid = order + LENGTH <= ends[piece]
+    sizes = np.array([len(p) for p in pieces])
+    inside = np.arange(len(data)) + LENGTH <= np.repeat(np.cumsum(sizes), sizes)  # strings that end in their own piece
+    order = suffix_array(data, LENGTH)
+    valid = inside[order]
     kind = np.cumsum(common_prefixes(data, order, LENGTH) < LENGTH)[valid]
-    order, doc = order[valid], docs[piece[valid]]
+    order = order[valid]
+    doc = np.repeat(docs, sizes)[order]
     head = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
     least = np.minimum.reduceat(doc, head)
-    strings: list[tuple[bytes, int]] = []
     if earlier is not None:
-        raw = data.tobytes()
-        for i, at in enumerate(order[head].tolist()):
-            text = raw[at : at + LENGTH]
-            k = bisect_left(earlier, (text,))
-            if k < len(earlier) and earlier[k][0] == text:
-                least[i] = min(least[i], earlier[k][1])
-            else:
-                strings.append((text, int(least[i])))
-        strings = sorted(earlier + strings)
+        known, known_doc = earlier
+        text = np.ndarray(len(data) - LENGTH + 1, known.dtype, data, strides=(1,))[order[head]]
+        at = np.searchsorted(known, text)
+        old = np.flatnonzero(at < len(known))
+        old = old[known[at[old]] == text[old]]
+        least[old] = np.minimum(least[old], known_doc[at[old]])
+        fresh = np.ones(len(text), bool)
+        fresh[old] = False
+        earlier = np.insert(known, at[fresh], text[fresh]), np.insert(known_doc, at[fresh], least[fresh])
     out = np.full(len(data), np.iinfo(np.int64).max)
     out[order] = np.repeat(least, np.diff(np.append(head, len(order))))
-    starts = np.arange(len(data)) + LENGTH <= ends[np.searchsorted(ends, np.arange(len(data)), "right")]
-    return out[starts], strings
+    return out[inside], earlier
 
 
-def covered(rows: pa.Table, earlier: list[tuple[bytes, int]] | None) -> tuple[pa.RecordBatch, list[tuple[bytes, int]]]:
+def covered(rows: pa.Table, earlier: Strings | None) -> tuple[pa.RecordBatch, Strings | None]:
     """(doc_id, start, end) of bytes inside strings that a smaller document has, for one shard.
 
     Equal pieces are sorted once, for the smallest of their documents.  A
@@ -207,9 +206,8 @@ def covered(rows: pa.Table, earlier: list[tuple[bytes, int]] | None) -> tuple[pa
     group[piece] = anchor
     _, kind, many = np.unique(group, return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(many[kind] > 1) if earlier is None else np.arange(len(pieces))
-    strings: list[tuple[bytes, int]] = []
     if len(mixed):
-        found, strings = first_documents([pieces[i] for i in mixed], least[mixed], earlier)
+        found, earlier = first_documents([pieces[i] for i in mixed], least[mixed], earlier)
         owner_doc[np.repeat(np.isin(np.arange(len(pieces)), mixed), starts)] = found
     outs = []
     at, done = 0, np.append(0, np.cumsum(starts[piece]))
@@ -225,7 +223,7 @@ def covered(rows: pa.Table, earlier: list[tuple[bytes, int]] | None) -> tuple[pa
         outs.append(np.stack([doc[row[a]], first[row[a]] + step[a], first[row[b]] + step[b] + LENGTH]))
         at = to
     out = np.concatenate(outs, axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["doc_id", "start", "end"]), strings
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["doc_id", "start", "end"]), earlier
 
 
 def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +252,7 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield covered(rows.slice(0, cut), None)[0]
             held = rows.slice(cut).combine_chunks().to_batches()
         else:  # one anchor fills the shard
-            out, earlier = covered(rows, [])
+            out, earlier = covered(rows, NO_STRINGS)
             yield out
             held = []
         size = sum(b.column(3).nbytes for b in held)
