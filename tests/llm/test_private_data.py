@@ -63,5 +63,15 @@ def test_numbers_side_by_side_are_added(spark):
     assert found[501].plain == found[501].added == []
 
 
+def test_every_proposal_counts_for_the_threshold(spark):
+    schema = "doc_id bigint, m string, known boolean, " + ", ".join(f"{c} double" for c in p.FEATURES)
+    many = spark.range(30_000).selectExpr("id", "'x'", "id % 2 = 0", "3D", "if(id % 2 = 0, 16D, 12D)", *["0D"] * (len(p.FEATURES) - 2)).toDF(*[c.split()[0] for c in schema.split(", ")])
+    pick = p.F.xxhash64("doc_id", "m")
+    late = many.orderBy(pick.desc()).limit(6_000).select("doc_id", "m", (p.F.col("known") & p.F.lit(False)).alias("known"), *p.FEATURES)
+    early = many.orderBy(pick).limit(24_000)
+    _, threshold = p.fit_judge(early.union(late))
+    assert threshold == 1.0  # a fifth of the likely ones are wrong, all of them late in the order
+
+
 def test_empty_table(spark):
     assert p.find_private_data(spark, spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

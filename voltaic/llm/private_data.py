@@ -112,22 +112,23 @@ def proposals(found: DataFrame) -> DataFrame:
         F.regexp_count(near, F.lit("[0-9]")).cast("double").alias("digits_near"), F.regexp_count(near, F.lit(r"[^\p{L}0-9\s]")).cast("double").alias("symbols_near"))
 
 
-def fit_judge(rows: DataFrame, max_rows: int = 20_000) -> tuple[GBTClassificationModel | None, float]:
+def fit_judge(rows: DataFrame) -> tuple[GBTClassificationModel | None, float]:
     """The boosted trees and the lowest score that keeps MIN_PRECISION on held-out proposals.
 
-    Fitted on at most ``max_rows`` proposals, chosen by a hash, of which a
-    quarter is held out.  None without examples of both classes.
+    All proposals take part; a hash holds a quarter of them out.  Proposals
+    with equal features are one row with their number as weight.  None
+    without examples of both classes.
     """
-    pick = F.xxhash64("doc_id", "m")
-    sample = materialize(rows.orderBy(pick, "doc_id").limit(max_rows).withColumn("_held", F.pmod(pick, F.lit(4)) == 0)
-                         .withColumn("label", F.col("known").cast("double")), rows.sparkSession, "proposals")
-    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
+    held = F.pmod(F.xxhash64("doc_id", "m"), F.lit(4)) == 0
+    groups = rows.groupBy(*FEATURES, F.col("known").cast("double").alias("label"), held.alias("_held")).agg(F.count("*").cast("double").alias("n"))
+    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(materialize(groups, rows.sparkSession, "proposal_counts"))
     if ready.where("not _held").select("label").distinct().count() < 2:
         return None, 1.0
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(ready.where("not _held"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="n").fit(ready.where("not _held"))
     score = F.round(vector_to_array("probability")[1], 2)
-    by = model.transform(ready.where("_held")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
-    threshold, right, n = 1.0, 0.0, 0
+    by = model.transform(ready.where("_held")).groupBy(score.alias("score")).agg(
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
+    threshold, right, n = 1.0, 0.0, 0.0
     for row in by:  # at most 101 rows
         right, n = right + row.right, n + row.n
         if right >= MIN_PRECISION * n:
