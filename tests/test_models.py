@@ -146,3 +146,16 @@ def test_batches_are_scored_with_the_saved_model(spark, sf_mid):
     overall = lh.master.agg(F.avg("sales_amount")).first()[0]
     expected = rows.agg(F.sum(F.coalesce("mean", F.lit(overall)))).first()[0]
     assert abs(sum(r["predicted_units"] for r in got.values()) / expected - 1) < 0.2
+
+
+def test_equal_rows_train_and_score_as_one(spark):
+    rows = spark.range(4000).selectExpr(
+        "2024D year", "cast(id % 12 as double) month", "if(id % 5 = 0, null, 0.1D * (id % 3)) ev_penetration_rate", "7D gdp_per_capita",
+        "3D total_stations", "cast(id % 12 * 10 + id % 7 as double) label", "if(id % 4 = 0, 'test', 'train') split")
+    assert ml.equal_rows(rows, "split").count() == rows.select(*ml.MODEL_FEATURES, "split").distinct().count()
+    model = ml.train_boosted(rows)
+    scored = [(r.label, r.prediction) for r in model.transform(rows.where("split = 'test'")).collect()]
+    mean = sum(y for y, _ in scored) / len(scored)
+    got = ml.score_r2(model, rows).first()
+    assert (got.n_train, got.n_test) == (3000, 1000)
+    assert got.r2 == pytest.approx(1 - sum((y - p) ** 2 for y, p in scored) / sum((y - mean) ** 2 for y, _ in scored)) and got.r2 > 0.9
