@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from voltaic.operators import gold
 from voltaic.plans import analytics, medallion
 from voltaic.plans.context import MASTER_FEEDS, Lakehouse
+from voltaic.sources import feeds
 from voltaic.sources.storage import new_run_dir
 from voltaic.sources.versions import TableVersions
 
@@ -32,7 +33,7 @@ def test_versions_replace_and_continue(spark):
 def test_reports_read_the_stored_master_until_the_feeds_change(spark, sf_small, tmp_path):
     data = str(tmp_path)
     for feed in MASTER_FEEDS:
-        shutil.copy(f"{sf_small}/{feed}.parquet", data)
+        shutil.copyfile(f"{sf_small}/{feed}.parquet", f"{data}/{feed}.parquet")
     plain = analytics.headline_totals(spark, data).collect()
     counts = {r["table_name"]: r["row_count"] for r in medallion.medallion_refresh(spark, data).collect()}
     master = Lakehouse(spark, data).master
@@ -48,3 +49,10 @@ def test_reports_read_the_stored_master_until_the_feeds_change(spark, sf_small,
     medallion.gold_master_build(spark, data)
     assert "/master" in Lakehouse(spark, data).master.inputFiles()[0]
     assert analytics.headline_totals(spark, data).collect() == changed.collect()
+
+
+def test_reports_write_master_once_and_large_feeds_go_to_more_tasks(spark, sf_small, monkeypatch):
+    lh = Lakehouse(spark, sf_small)
+    assert lh.master.inputFiles() and lh.master.count() == Lakehouse(spark, sf_small, stored=False).master.count()
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 10)
+    assert feeds.spread(spark.range(200), ["id"]).rdd.getNumPartitions() == 20
