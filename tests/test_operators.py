@@ -72,6 +72,14 @@ def test_case_variants_survive_deduplication(spark):
     assert silver.clean_sales(feed, market).count() == 2
 
 
+def test_rows_are_told_apart_by_columns_left_out(spark):
+    # Made-up lines: two that differ in where a NULL is, one of them twice.
+    row = lambda *names: (1, "2024-05-01", "Delhi", *names, None, None, None, "2", "", None, None, None, "f", 1, TS)
+    feed = feed_rows(spark, [row("a", None), row(None, "a"), row(None, "a")])
+    market = spark.createDataFrame([("2024-05-01", "Delhi", 0.1, 10, 1, 1.0, 1, 0.1, 0.1)], MARKET_SCHEMA)
+    assert [tuple(r) for r in silver.clean_sales_columns(feed, market, ["state"]).collect()] == [("Delhi",)] * 2
+
+
 def test_bad_date_stops_the_job(spark):
     feed = feed_rows(spark, [(1, "2024-13-45", "Delhi", "A", None, None, None, None, "2", "", None, None, None, "f", 1, TS)])
     market = spark.createDataFrame([("2024-05-01", "Delhi", 0.1, 10, 1, 1.0, 1, 0.1, 0.1)], MARKET_SCHEMA)

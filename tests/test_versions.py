@@ -56,3 +56,13 @@ def test_reports_write_master_once_and_large_feeds_go_to_more_tasks(spark, sf_sm
     assert lh.master.inputFiles() and lh.master.count() == Lakehouse(spark, sf_small, stored=False).master.count()
     monkeypatch.setattr(feeds, "ROWS_PER_TASK", 10)
     assert feeds.spread(spark.range(200), ["id"]).rdd.getNumPartitions() == 20
+
+
+def test_reports_write_only_the_master_columns_they_use(spark, sf_small):
+    full = Lakehouse(spark, sf_small, stored=False).master
+    for columns in (["state"], analytics.SLICE, analytics.NUMBERS):
+        lh = Lakehouse(spark, sf_small, columns=columns)
+        assert lh.master.columns == columns
+        assert lh.master.exceptAll(full.select(columns)).isEmpty() and lh.master.count() == full.count()
+    sales = next(f for f in Lakehouse(spark, sf_small, columns=["state"]).master.inputFiles() if "/sales/" in f)
+    assert spark.read.parquet(sales).columns == ["date", "state"]
