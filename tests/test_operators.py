@@ -235,6 +235,8 @@ def test_quality_score_counts_repeats_and_nulls(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "b")], "k int, v string")
     r = quality.quality_score(df, "t").first()
     assert (r["total_rows"], r["null_cells"], r["duplicate_rows"], r["quality_score"]) == (4, 1, 1, 62.5)
+    moved = spark.createDataFrame([("a", None), (None, "a")], "k string, v string")
+    assert quality.quality_score(moved, "m").first()["duplicate_rows"] == 0
     empty = spark.createDataFrame([], "k int, v string")
     assert quality.quality_score(empty, "e").first()["quality_score"] == 100.0
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltaic.functions.expressions import round_half_even
+from voltaic.functions.expressions import round_half_even, row_hash
 from voltaic.operators.percentiles import exact_percentiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -104,14 +104,14 @@ def _row_nulls(df: DataFrame) -> Column:
 def quality_score(df: DataFrame, name: str) -> DataFrame:
     """Rows, columns, NULL cells, repeated rows and a 0-100 quality score.
 
-    One shuffle: rows are grouped on every column (NULLs equal), which
-    counts repeats and, weighted by the group size, NULL cells.  The
-    partial aggregate collapses repeats before the shuffle, so a row
-    repeated a million times moves once per task.
+    One shuffle: rows are grouped on 128 bits of hashes of every column
+    (NULLs equal), which counts repeats and, weighted by the group size,
+    NULL cells.  The partial aggregate collapses repeats before the
+    shuffle, so a row repeated a million times moves once per task.
     """
     ncols = len(df.columns)
-    grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_k"))
-    grouped = grouped.select(F.col("_k"), _row_nulls(df).alias("_nulls"))
+    hashed = df.select(row_hash(df.columns, 1).alias("_a"), row_hash(df.columns, 2).alias("_b"), _row_nulls(df).alias("_nulls"))
+    grouped = hashed.groupBy("_a", "_b", "_nulls").agg(F.count(F.lit(1)).alias("_k"))
     totals = grouped.agg(
         F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum(F.col("_k") * F.col("_nulls")), F.lit(0)).cast("long").alias("null_cells"),
