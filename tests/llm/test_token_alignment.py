@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from voltaic.llm import token_alignment as t
 
@@ -75,5 +76,13 @@ def test_spans_agree_with_decoded_bytes():
             assert np.array_equal(ends_a, np.cumsum(known.sizes_a[ids_a])) and np.array_equal(ends_b, np.cumsum(known.sizes_b[ids_b]))
 
 
+def test_a_block_lists_only_pairs_of_its_own_texts():
+    pieces, texts = t.Pieces(aligner()), ["one two two", "three"]
+    for block, text in enumerate(texts):
+        links = Counter(a[-1] << 32 | b[-1] for a, b in groups_of(pieces.aligner, text))
+        *_, pairs, counts = t.align_block(pieces, block, pa.array([1]), [text]).to_pylist()[-1].values()
+        assert dict(zip(pairs, counts, strict=True)) == links
+
+
 def test_empty_table(spark):
     assert t.token_links(spark, spark.createDataFrame([], "doc_id bigint, text string"), *FILES).count() == 0

@@ -32,9 +32,10 @@ from tokenizers import Tokenizer
 from voltaic.llm.textarrays import slices
 from voltaic.sources.storage import materialize
 
-BLOCK_BYTES = 32 << 20
+#: Texts and remembered pieces of one task; together they bound its memory to a few hundred megabytes.
+BLOCK_BYTES = 4 << 20
+MOST_PIECES = 400_000
 CHUNK_CHARS = 1 << 14
-MOST_PIECES = 750_000
 #: Stands for a space in the pieces of the second tokenizer.
 SPACE_MARK = "▁"
 JOINT = re.compile(r"(?<=\S) (?=\S)")
@@ -191,9 +192,9 @@ def align_block(pieces: Pieces, block: int, ids: pa.Array, texts: list[str | Non
     totals = [sums(c[flat], stops) for c in pieces.counts[:3]]
     digests = [hashlib.sha256("".join(map(pieces.groups.__getitem__, u.tolist()))[:-1].encode()).hexdigest() if len(u) else "" for u in used]
     first = np.cumsum(pieces.counts[2]) - pieces.counts[2]
-    pairs, place = np.unique(pieces.links, return_inverse=True)
-    links = place[ragged(first[flat], pieces.counts[2][flat])].astype(np.int32)
-    often = np.bincount(links, minlength=len(pairs))
+    links = pieces.links[ragged(first[flat], pieces.counts[2][flat])]
+    pairs, links, often = np.unique(links, return_inverse=True, return_counts=True)
+    links = links.astype(np.int32)
     n = len(texts)
     table = [
         pa.array([block] * (n + 1), pa.int64()), pa.concat_arrays([ids, pa.nulls(1, pa.int64())]),
