@@ -34,6 +34,14 @@ def _upsert_brute(candidates):
     return sorted([r for _, r in best.values()] + nulls, key=repr)
 
 
+def test_newest_rows_are_picked_without_aggregates_of_whole_rows(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", None), (None, "d", 3)], "k int, v string, at int")
+    newest = history.latest_per_key(rows, "k", [F.col("at")], ["k", "v", "at"])
+    assert sorted(map(tuple, newest.collect())) == [(1, "b", 2), (2, "c", None)]
+    plan = newest._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan and "WindowGroupLimit" in plan  # the latter drops older rows before the shuffle
+
+
 def test_upsert_small_case(spark):
     target = spark.createDataFrame([(1, None, "a", T0), (2, None, "b", T0)], "sale_id long, batch_id long, v string, landed_at timestamp")
     source = spark.createDataFrame([(2, 1, "c", T0 + dt.timedelta(1)), (3, 1, "d", T0 + dt.timedelta(1))],
