@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from voltaic.llm import line_dedup as d
 
 
@@ -114,3 +116,12 @@ def named_pairs(spark, texts):
 
 def test_empty_table(spark):
     assert d.repeated_lines(spark, spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_texts_meet_their_repeated_lines_in_one_join(spark, monkeypatch, few):
+    monkeypatch.setattr(d, "FEW_LINES", few)
+    docs = spark.createDataFrame([(1, "one\ntwo"), (2, "two\nthree"), (3, "one"), (4, None), (5, " ")], "doc_id bigint, text string")
+    left = d.drop_repeated_lines(spark, docs)
+    assert sorted(map(tuple, left.collect())) == [(1, "one\ntwo"), (2, "three"), (4, None), (5, " ")]
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1

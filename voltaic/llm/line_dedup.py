@@ -43,6 +43,8 @@ WORD_SKETCH = [f"words_{i}" for i in range(4)]
 LETTER_SKETCH = [f"letters_{i}" for i in range(4)]
 #: Lines a task remembers so as to index a repeated one once.
 REMEMBERED = 1 << 19
+#: So many numbers of repeated lines are sent to all tasks; with more, the texts are shuffled once.
+FEW_LINES = 1_000_000
 
 
 def segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -403,12 +405,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = M
     Other columns stay as they are, and so do texts without such lines.
     """
     found = materialize(repeated_lines(spark, docs, max_edits, min_chars).toDF("_id", "_removed"), spark, "repeated_lines")
+    if (found.agg(F.sum(F.size("_removed"))).first()[0] or 0) <= FEW_LINES:
+        found = F.broadcast(found)
     joined = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("_id"), "left")
 
     @F.udf("string", useArrow=True)
     def rest(text, removed):
+        if removed is None:
+            return None
         gone = set(removed)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
 
-    cut = joined.where("_removed is not null").select(F.col("row").withField("text", rest("row.text", "_removed")).alias("row")).where(F.col("row.text").rlike(WORD))
-    return joined.where("_removed is null").select("row").union(cut).select("row.*")
+    # Texts that stay as they are do not go to Python.
+    cut = rest(F.when(F.col("_removed").isNotNull(), F.col("row.text")), "_removed")
+    rows = joined.select(F.col("row").withField("text", F.coalesce(cut, "row.text")).alias("row"), F.col("_removed").isNull().alias("whole"))
+    return rows.where(F.col("whole") | F.col("row.text").rlike(WORD)).select("row.*")
