@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Row
 
 from voltaic.llm import line_dedup as d
 
@@ -125,3 +126,11 @@ def test_texts_meet_their_repeated_lines_in_one_join(spark, monkeypatch, few):
     left = d.drop_repeated_lines(spark, docs)
     assert sorted(map(tuple, left.collect())) == [(1, "one\ntwo"), (2, "three"), (4, None), (5, " ")]
     assert left._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+
+
+def test_texts_are_cut_without_python_workers(spark):
+    """A Python function in the plan would take a worker process of its own for each use, with batches of whole texts."""
+    docs = spark.createDataFrame([(1, "one\ntwo"), (2, "two\n\nthree\none\n"), (2, None), (3, "one\n")], "doc_id bigint, text string")
+    left = d.drop_repeated_lines(spark, docs)
+    assert "EvalPython" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, left.collect())) == sorted(map(str, [Row(doc_id=1, text="one\ntwo"), Row(doc_id=2, text="\nthree\n"), Row(doc_id=2, text=None)]))

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -399,6 +399,19 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_ED
     return again.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
 
 
+def without_lines(text: Column, numbers: Column) -> Column:
+    """``text`` without the lines of these numbers, from 0.
+
+    Spark does this itself: a Python function would hold batches of whole
+    texts in further worker processes, once more for each use of the column.
+    """
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]  # the text is split once, not for each line
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without repeated lines; a document left without a word goes.
 
@@ -408,15 +421,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, max_edits: int = M
     if (found.agg(F.sum(F.size("_removed"))).first()[0] or 0) <= FEW_LINES:
         found = F.broadcast(found)
     joined = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("_id"), "left")
-
-    @F.udf("string", useArrow=True)
-    def rest(text, removed):
-        if removed is None:
-            return None
-        gone = set(removed)
-        return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
-
-    # Texts that stay as they are do not go to Python.
-    cut = rest(F.when(F.col("_removed").isNotNull(), F.col("row.text")), "_removed")
-    rows = joined.select(F.col("row").withField("text", F.coalesce(cut, "row.text")).alias("row"), F.col("_removed").isNull().alias("whole"))
+    whole = F.col("_removed").isNull() | F.col("row.text").isNull()
+    rest = F.when(~whole, without_lines(F.col("row.text"), F.col("_removed"))).otherwise(F.col("row.text"))
+    rows = joined.select(F.col("row").withField("text", rest).alias("row"), whole.alias("whole"))
     return rows.where(F.col("whole") | F.col("row.text").rlike(WORD)).select("row.*")
